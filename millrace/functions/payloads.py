@@ -25,9 +25,6 @@ from millrace import schemas
 # Event-time text accepted in the ts field.
 TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
-_CORRUPT = "_corrupt_record"
-
-
 def payload_text(value: Column | str = "value") -> Column:
     """Message bytes as a UTF-8 string."""
     c = F.col(value) if isinstance(value, str) else value
@@ -49,22 +46,22 @@ def parse_payload(text: Column, *measure_fields: str) -> Column:
 
 
 def probe(text: Column) -> Column:
-    """Parse a payload with every field read as text, marking corrupt records.
+    """The payload's top-level fields as a map of raw text values.
 
-    Text fields cannot mismatch their type, so only malformed JSON and non-object
-    values (arrays, scalars, ``null``) are reported as corrupt.  Measure fields hold
-    their raw text, NULL when absent or JSON null.
+    NULL unless the payload is one JSON object (malformed text, arrays, scalars and
+    ``null`` give NULL); a key sent with a JSON null is present with a NULL value.
     """
-    return F.from_json(
-        text,
-        T.StructType([T.StructField(f, T.StringType()) for f in ["ts", *schemas.PAYLOAD_FIELDS, _CORRUPT]]),
-        {"columnNameOfCorruptRecord": _CORRUPT},
-    )
+    return F.from_json(text, T.MapType(T.StringType(), T.StringType()))
 
 
 def is_object(probed: Column) -> Column:
-    """True when a probed payload was one well-formed JSON object."""
-    return F.coalesce(probed.isNotNull() & probed.getField(_CORRUPT).isNull(), F.lit(False))
+    """True when a probed payload was one JSON object."""
+    return probed.isNotNull()
+
+
+def has_field(probed: Column, name: str) -> Column:
+    """True when the payload object names the field (whatever its value)."""
+    return F.coalesce(F.map_contains_key(probed, F.lit(name)), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:

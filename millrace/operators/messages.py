@@ -19,14 +19,19 @@ def decode_readings(messages: DataFrame, routes: dict | None = None, keep: list[
     """
     keep = schemas.RECORD_KEY if keep is None else keep
     r = payloads.reading_struct(F.col("topic"), payloads.payload_text("value"), routes)
-    return messages.select(*keep, r.alias("_r")).select(*keep, *[F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS])
+    return _expand(messages.select(*keep, r.alias("_r")))
+
+
+def _expand(df: DataFrame) -> DataFrame:
+    kept = [c for c in df.columns if c != "_r"]
+    return df.select(*kept, *[F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS])
 
 
 def decode_unrouted(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Readings from payload text that carries no topic: all measures present are read."""
     keep = keep or []
     r = payloads.reading_struct_unrouted(payloads.payload_text("value"))
-    return lines.select(*keep, r.alias("_r")).select(*keep, *[F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS])
+    return _expand(lines.select(*keep, r.alias("_r")))
 
 
 def flatten_reading(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
@@ -73,7 +78,7 @@ def record_checks(messages: DataFrame, late_seconds: int = 120, extra: list[str]
 
     ``not_object``: the payload is not one JSON object.  ``null_time``, ``null_machine``,
     ``null_measure``: the decoded field is NULL (NaN is a value).  ``wrong_field``: the
-    payload has a value in the measure field of another machine topic.  ``late``: event
+    payload names the measure field of another machine topic.  ``late``: event
     time more than ``late_seconds`` before the broker timestamp.  Only ``not_object``
     applies to records of other topics.
     """
@@ -90,7 +95,7 @@ def record_checks(messages: DataFrame, late_seconds: int = 120, extra: list[str]
     for topic, (field, stored) in schemas.TOPIC_MEASURES.items():
         m = F.col(f"_r.{stored}")
         measure = F.when(F.col("topic") == topic, m) if measure is None else measure.when(F.col("topic") == topic, m)
-        has_other = F.greatest(*[F.col(f"_p.{f}").isNotNull() for f in schemas.PAYLOAD_FIELDS if f != field])
+        has_other = F.greatest(*[payloads.has_field(F.col("_p"), f) for f in schemas.PAYLOAD_FIELDS if f != field])
         wrong = F.when(F.col("topic") == topic, has_other) if wrong is None else wrong.when(F.col("topic") == topic, has_other)
     ev = F.col("_r.timestamp")
     obj = payloads.is_object(F.col("_p"))

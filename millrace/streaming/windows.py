@@ -69,24 +69,38 @@ def append_windows_query(readings: DataFrame, table: str, checkpoint: str, size:
 
 
 def report_query(readings: DataFrame, report: str, checkpoint: str, size: str = "1 minute",
-                 delay: str = "2 minutes", trigger: dict | None = None) -> StreamingQuery:
+                 delay: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Complete mode: the whole result on every trigger, merged into the stored report
-    keyed on machine and window start."""
+    keyed on machine and window start.
+
+    In complete mode a watermark neither evicts state nor drops late rows, so late
+    readings always count.  A stream that already carries a watermark (such as the
+    broker-time one that bounds de-duplication) must not declare a second, so
+    ``delay`` defaults to none.
+    """
     agg = tumbling_avg(readings, size, delay)
     return runner.start(agg, checkpoint, output_mode="complete",
                         foreach_batch=stream_sinks.merge_batches(report, REPORT_KEYS, REPORT_FIELDS),
                         trigger=trigger)
 
 
-def per_second_query(readings: DataFrame, table: str, checkpoint: str, delay: str = "1 minute",
+def per_second_query(readings: DataFrame, table: str, checkpoint: str, delay: str | None = None,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Complete mode per-second means; each trigger stores its snapshot."""
+    """Complete mode per-second means; each trigger stores its snapshot.  As in
+    ``report_query``, complete mode keeps late readings whatever the watermark."""
     agg = per_second_avg(readings, delay)
     return runner.start(agg, checkpoint, output_mode="complete",
                         foreach_batch=stream_sinks.snapshot_batches(table), trigger=trigger)
 
 
 def event_time_query(readings: DataFrame, table: str, checkpoint: str, keep: list[str] | None = None,
-                     trigger: dict | None = None) -> StreamingQuery:
-    return runner.start(event_time_ready(readings, keep=keep), checkpoint,
-                        foreach_batch=stream_sinks.append_batches(table), trigger=trigger)
+                     unique: list[str] | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Stateless: watermarked event time appended batch by batch.  Repeated deliveries
+    within a batch are removed in the sink (``unique`` columns), which keeps the plan
+    free of stateful steps, so the watermark drops nothing."""
+    append = stream_sinks.append_batches(table)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        append(df.dropDuplicates(unique) if unique else df, batch_id)
+
+    return runner.start(event_time_ready(readings, keep=keep), checkpoint, foreach_batch=write, trigger=trigger)
