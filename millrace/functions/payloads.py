@@ -71,19 +71,22 @@ def is_json_object(text: Column) -> Column:
 def reading_struct(topic: Column, text: Column, routes: dict[str, tuple[str, str]] | None = None) -> Column:
     """Decode a payload by its topic into ``struct(timestamp, machine, temperature, humidity, pression)``.
 
-    Each topic is parsed with its own three-field schema, so a measure sent on the
-    wrong topic is never read.  Records of unrouted topics give NULL.
+    The payload is parsed once with the union of the topics' three-field schemas;
+    every field parses on its own, so this equals parsing each topic with its own
+    schema.  The topic then picks the measure: a measure field sent on another
+    topic is masked to NULL.  Records of unrouted topics keep NULL measures.
     """
     routes = routes or schemas.TOPIC_MEASURES
-    out = None
-    for topic_name, (field, stored) in routes.items():
-        j = parse_payload(text, field)
-        fields = [event_time(j.getField("ts")).alias("timestamp"), j.getField("machine_name").alias("machine")]
-        for m in schemas.MEASURES:
-            fields.append((j.getField(field) if m == stored else F.lit(None).cast("double")).alias(m))
-        branch = F.struct(*fields)
-        out = F.when(topic == topic_name, branch) if out is None else out.when(topic == topic_name, branch)
-    return out
+    j = parse_payload(text, *[field for field, _ in routes.values()])
+    measures = []
+    for stored in schemas.MEASURES:
+        value = None
+        for topic_name, (field, target) in routes.items():
+            if target == stored:
+                value = F.when(topic == topic_name, j.getField(field)) if value is None else value.when(
+                    topic == topic_name, j.getField(field))
+        measures.append((value if value is not None else F.lit(None).cast("double")).alias(stored))
+    return F.struct(event_time(j.getField("ts")).alias("timestamp"), j.getField("machine_name").alias("machine"), *measures)
 
 
 def reading_struct_unrouted(text: Column) -> Column:

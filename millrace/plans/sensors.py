@@ -33,9 +33,11 @@ def log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg_sources.read_message_log(spark, tables_dir, LOG)
 
 
-def log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_stream(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    """The log as a stream; ``spread`` when decoding follows the scan directly."""
     session.ensure_utc(spark)
-    return msg_sources.stream_message_log(spark, tables_dir, LOG)
+    return msg_sources.stream_message_log(
+        spark, tables_dir, LOG, spread_to=spark.sparkContext.defaultParallelism if spread else None)
 
 
 def distinct_sensor_records(spark: SparkSession, tables_dir: str, topics: list[str] | None = None) -> DataFrame:
@@ -202,7 +204,7 @@ def stream_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     watermarked; no row is dropped."""
     job = session.job_dir(spark, "stream_event_time")
     table, checkpoint = posixpath.join(job, "events"), posixpath.join(job, "checkpoint")
-    raw = msg_sources.select_topics(log_stream(spark, tables_dir), topics=[TEMPERATURE_TOPIC])
+    raw = msg_sources.select_topics(log_stream(spark, tables_dir, spread=True), topics=[TEMPERATURE_TOPIC])
     readings = msg_ops.flatten_reading(raw, TEMPERATURE_TOPIC)
     q = windows.event_time_query(readings, table, checkpoint, keep=["partition", "offset"], unique=["partition", "offset"])
     runner.run_available(q)
@@ -214,7 +216,7 @@ def reading_keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     key keeps the last written reading."""
     job = session.job_dir(spark, "reading_keyed_upsert")
     table, checkpoint = posixpath.join(job, "readings"), posixpath.join(job, "checkpoint")
-    raw = msg_sources.select_topics(log_stream(spark, tables_dir), pattern=schemas.SENSOR_TOPIC_PATTERN)
+    raw = msg_sources.select_topics(log_stream(spark, tables_dir, spread=True), pattern=schemas.SENSOR_TOPIC_PATTERN)
     readings = msg_ops.decode_readings(raw, keep=["topic", "partition", "offset", F.col("timestamp").alias("broker_time")])
     runner.drain(keyed.upsert_query(readings, table, checkpoint))
     return keyed.read_keyed(spark, table)

@@ -45,6 +45,20 @@ def builder(app_name: str = "millrace", master: str | None = None, shuffle_parti
     return b
 
 
+def spread(df, spark: SparkSession | None = None):
+    """Spread a batch scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as a few large row groups scans in a few tasks; CPU-heavy parsing
+    after it would then run on a few cores.  Below the default parallelism the rows
+    are redistributed round-robin; a scan with enough tasks is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    spark = spark or df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder: the session's checkpoint directory.
 

@@ -14,8 +14,13 @@ from millrace.sources.tables import read_table, stream_table
 
 
 def kafka_options(brokers: str, *, pattern: str | None = None, topics: list[str] | str | None = None,
-                  starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> dict[str, str]:
-    """Options for Spark's Kafka source: subscribe by pattern or by a list of topics."""
+                  starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
+                  min_partitions: int | None = None) -> dict[str, str]:
+    """Options for Spark's Kafka source: subscribe by pattern or by a list of topics.
+
+    ``min_partitions`` splits topic partitions' offset ranges over more tasks, so
+    decoding is not limited to one task per topic partition.
+    """
     if (pattern is None) == (topics is None):
         raise ValueError("give exactly one of pattern or topics")
     opts = {"kafka.bootstrap.servers": brokers, "startingOffsets": starting_offsets,
@@ -26,6 +31,8 @@ def kafka_options(brokers: str, *, pattern: str | None = None, topics: list[str]
         opts["subscribe"] = topics if isinstance(topics, str) else ",".join(topics)
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     return opts
 
 
@@ -45,9 +52,15 @@ def read_message_log(spark: SparkSession, tables_dir: str, name: str = "sensor_m
 
 
 def stream_message_log(spark: SparkSession, tables_dir: str, name: str = "sensor_messages",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed copy of the broker log, as a stream of its files."""
-    return stream_table(spark, tables_dir, name, schemas.MESSAGE_LOG, max_files_per_trigger)
+                       max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
+    """A landed copy of the broker log, as a stream of its files.
+
+    A few large files give a micro-batch few tasks; ``spread_to`` redistributes each
+    micro-batch over that many tasks before CPU-heavy decoding (a Kafka source does
+    the same with its ``minPartitions`` option).
+    """
+    stream = stream_table(spark, tables_dir, name, schemas.MESSAGE_LOG, max_files_per_trigger)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def select_topics(messages: DataFrame, topics: list[str] | None = None, pattern: str | None = None) -> DataFrame:

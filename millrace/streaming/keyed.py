@@ -21,12 +21,21 @@ def keyed_rows(readings: DataFrame) -> DataFrame:
 
 
 def upsert_batches(table: str):
-    """``foreachBatch``: reduce the batch to one row per key (its last write), then
-    append it as batch ``N``; the table's reader keeps the last write per key."""
+    """``foreachBatch``: drop rows without a full key, reduce the batch to one row per
+    key (its last write), then append it as batch ``N``; the table's reader keeps the
+    last write per key.
+
+    The decoded batch is persisted first so that payloads are parsed once; a filter
+    on decoded fields would otherwise be pushed below the decoding and parse again.
+    """
     append = stream_sinks.append_batches(table)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        append(batch_sinks.latest_per_key(df, KEYS, WRITE_ORDER, VALUES + WRITE_ORDER), batch_id)
+        decoded = df.persist()
+        try:
+            append(batch_sinks.latest_per_key(keyed_rows(decoded), KEYS, WRITE_ORDER, VALUES + WRITE_ORDER), batch_id)
+        finally:
+            decoded.unpersist()
 
     return write
 
@@ -39,5 +48,5 @@ def read_keyed(spark, table: str) -> DataFrame:
 
 def upsert_query(readings: DataFrame, table: str, checkpoint: str, every: str = "5 seconds") -> StreamingQuery:
     """Write changed rows every ``every`` of processing time."""
-    return runner.start(keyed_rows(readings), checkpoint, output_mode="update",
+    return runner.start(readings, checkpoint, output_mode="update",
                         foreach_batch=upsert_batches(table), trigger={"processingTime": every})
