@@ -28,8 +28,13 @@ def decode_text_feed(spark: SparkSession, folder: str) -> DataFrame:
     return msg_ops.decode_unrouted(lines, keep=FEED_POSITION)
 
 
+# Landed telemetry files are small (hundreds of lines), so a trigger takes many of
+# them; per-trigger overhead (state commit, snapshot write) then stays a small share.
+PROFILE_FILES_PER_TRIGGER = 64
+
+
 def telemetry_profile_stream(spark: SparkSession, landed_dir: str, work_dir: str | None = None,
-                             max_files_per_trigger: int = 8) -> DataFrame:
+                             max_files_per_trigger: int = PROFILE_FILES_PER_TRIGGER) -> DataFrame:
     """Keep the per-machine profile current over a folder of landed telemetry CSV files.
 
     Files are read oldest first, ``max_files_per_trigger`` per micro-batch, each once;

@@ -28,7 +28,9 @@ def builder(app_name: str = "millrace", master: str | None = None, shuffle_parti
     """A session builder with the settings these jobs assume.
 
     AQE stays on so shuffle partition counts and skewed joins are re-planned at run
-    time; the UI is off because jobs run unattended.
+    time; streaming state lives in RocksDB so per-key state (machines, windows,
+    record positions) can outgrow executor memory; the UI is off because jobs run
+    unattended.
     """
     b = (
         SparkSession.builder.appName(app_name)
@@ -36,6 +38,8 @@ def builder(app_name: str = "millrace", master: str | None = None, shuffle_parti
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
     )
     if master:
