@@ -99,3 +99,10 @@ def reading_struct_unrouted(text: Column) -> Column:
     )
 
 
+
+
+def decode_csv(text: Column, schema, sep: str = ",") -> Column:
+    """A CSV payload to a typed struct under a DDL or struct schema; a field that does
+    not fit its type becomes NULL."""
+    ddl = schema if isinstance(schema, str) else schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    return F.from_csv(text, ddl, {"sep": sep})

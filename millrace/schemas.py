@@ -94,6 +94,14 @@ SHOP_FLOOR = T.StructType(
     ]
 )
 
+# The same export as a flat CSV file: quantity and type are columns whose names
+# hold a literal dot.
+SHOP_FLOOR_FLAT = T.StructType(
+    [f for f in SHOP_FLOOR.fields if f.name not in ("data", "_class", "prodStatus")]
+    + [T.StructField("data.quantity", T.IntegerType()), T.StructField("data.type", T.StringType()),
+       T.StructField("_class", T.StringType()), T.StructField("prodStatus", T.BooleanType())]
+)
+
 PROCESS_MEASURES = [
     "T_data_1_1",
     "T_data_1_2",
