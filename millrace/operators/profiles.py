@@ -97,17 +97,28 @@ def row_counts(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct_rows(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct rows: one pass, fixed memory per task."""
-    return df.agg(F.approx_count_distinct(F.struct(*df.columns), rsd).cast("double").alias("distinct_estimate"))
+    """HyperLogLog++ estimate of the distinct rows: one pass, fixed memory per task.
+
+    Row hashing skips NULL fields, so a mask of which fields are NULL is hashed with
+    the row; otherwise rows that differ only in where their NULLs sit would collide.
+    """
+    mask = F.concat_ws("", *[F.col(f"`{c}`").isNull().cast("int").cast("string") for c in df.columns])
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns], mask.alias("_nulls"))
+    return df.agg(F.approx_count_distinct(row, rsd).cast("double").alias("distinct_estimate"))
 
 
-def throughput(df: DataFrame, key: str, ts: str, payload: str | None = None, message_size: int = 140) -> DataFrame:
+def throughput(df: DataFrame, key: str, ts: str, payload: str | None = None, message_size: int = 140,
+               size_col: str | None = None) -> DataFrame:
     """Messages per second and MB per second over the span of ``ts`` per key.
 
-    Bytes are the real payload lengths when a payload column is given, else a fixed
-    size per message.  Rates are NULL for a zero span.
+    Bytes are the real payload lengths when a payload column (or a column of its
+    byte lengths) is given, else a fixed size per message.  Rates are NULL for a
+    zero span.
     """
-    size = F.octet_length(F.col(payload)) if payload else F.lit(message_size)
+    if size_col:
+        size = F.col(size_col)
+    else:
+        size = F.octet_length(F.col(payload)) if payload else F.lit(message_size)
     agg = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("bytes"),

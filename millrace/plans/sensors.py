@@ -41,18 +41,38 @@ def log_stream(spark: SparkSession, tables_dir: str, spread: bool = False) -> Da
 
 
 def distinct_sensor_records(spark: SparkSession, tables_dir: str, topics: list[str] | None = None) -> DataFrame:
+    """Raw records of the machine topics, one per record position (payloads travel)."""
     picked = msg_sources.select_topics(log(spark, tables_dir), topics=topics or schemas.SENSOR_TOPICS)
     return msg_sources.distinct_records(picked)
 
 
-def sensor_readings(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
-    """Decoded readings of the three machine topics, one per distinct record."""
-    return msg_ops.decode_readings(distinct_sensor_records(spark, tables_dir), keep=keep)
+def _decoded_once(decoded: DataFrame, extra: list[str]) -> DataFrame:
+    """One decoded row per record position.  Decoding runs where the log is read and
+    only the compact decoded rows are shuffled to drop repeated deliveries (copies
+    are identical, so their decoded rows are too)."""
+    return decoded.dropDuplicates(schemas.RECORD_KEY).select(*schemas.RECORD_KEY, *extra, *msg_ops.READING_COLUMNS)
 
 
-def temperature_readings(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
-    recs = distinct_sensor_records(spark, tables_dir, [TEMPERATURE_TOPIC])
-    return msg_ops.flatten_reading(recs, TEMPERATURE_TOPIC, keep=keep)
+def sensor_readings(spark: SparkSession, tables_dir: str, extra: list | None = None) -> DataFrame:
+    """Decoded readings of the three machine topics, one per distinct record:
+    topic, partition, offset, any ``extra`` columns of the log, then the reading."""
+    extra = extra or []
+    raw = msg_sources.select_topics(session.spread(log(spark, tables_dir)), topics=schemas.SENSOR_TOPICS)
+    decoded = msg_ops.decode_readings(raw, keep=[*schemas.RECORD_KEY, *extra])
+    return _decoded_once(decoded, [c if isinstance(c, str) else decoded.columns[len(schemas.RECORD_KEY) + i]
+                                   for i, c in enumerate(extra)])
+
+
+def topic_readings(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
+    """The flat stream of one topic (partition, offset, timestamp, machine, measure),
+    one row per distinct record."""
+    raw = msg_sources.select_topics(session.spread(log(spark, tables_dir)), topics=[topic])
+    flat = msg_ops.flatten_reading(raw, topic)
+    return flat.dropDuplicates(["partition", "offset"])
+
+
+def temperature_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topic_readings(spark, tables_dir, TEMPERATURE_TOPIC)
 
 
 # ---- batch reports -------------------------------------------------------------
@@ -65,14 +85,13 @@ def message_topic_select(spark: SparkSession, tables_dir: str, topics: list[str]
 
 def humidity_clamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded humidity limited to its physical range of 0 to 100."""
-    recs = distinct_sensor_records(spark, tables_dir, [HUMIDITY_TOPIC])
-    flat = msg_ops.flatten_reading(recs, HUMIDITY_TOPIC)
+    flat = topic_readings(spark, tables_dir, HUMIDITY_TOPIC)
     return flat.withColumn("humidity_clamped", cleaning.clamp("humidity", 0, 100))
 
 
 def ingestion_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Milliseconds from each reading's event time to its broker append time."""
-    r = sensor_readings(spark, tables_dir, keep=[*schemas.RECORD_KEY, F.col("timestamp").alias("broker_time")])
+    r = sensor_readings(spark, tables_dir, extra=[F.col("timestamp").alias("broker_time")])
     return r.select(
         *schemas.RECORD_KEY, F.col("timestamp").alias("event_time"), "broker_time",
         times.latency_ms("timestamp", "broker_time").alias("ingestion_ms"),
@@ -81,8 +100,9 @@ def ingestion_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages/s and MB/s per topic over the span of broker append times."""
-    recs = msg_sources.distinct_records(log(spark, tables_dir))
-    return profiles.throughput(recs, "topic", "timestamp", payload="value")
+    sized = log(spark, tables_dir).select(*schemas.RECORD_KEY, "timestamp", F.octet_length("value").alias("_bytes"))
+    recs = msg_sources.distinct_records(sized)
+    return profiles.throughput(recs, "topic", "timestamp", size_col="_bytes")
 
 
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +119,7 @@ def machine_measure_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per machine and topic: readings, those that reached the broker more than two
     minutes after their event time, and the largest delay."""
-    r = sensor_readings(spark, tables_dir, keep=["topic", F.col("timestamp").alias("broker_time")])
+    r = sensor_readings(spark, tables_dir, extra=[F.col("timestamp").alias("broker_time")])
     delay = times.delay_seconds("timestamp", "broker_time")
     return r.where(F.col("timestamp").isNotNull()).groupBy("machine", "topic").agg(
         F.count(F.lit(1)).alias("readings"),

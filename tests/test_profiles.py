@@ -57,6 +57,13 @@ def test_approx_distinct_within_five_percent(spark):
     assert abs(est - exact) / exact < 0.05
 
 
+def test_approx_distinct_tells_null_positions_apart(spark):
+    rows = [(None, f"v{i}") for i in range(300)] + [(f"v{i}", None) for i in range(300)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    est = profiles.approx_distinct_rows(df).first().distinct_estimate
+    assert abs(est - 600) / 600 < 0.05
+
+
 def test_throughput_null_rates_for_zero_span(spark):
     df = spark.createDataFrame(
         [("t", "2024-01-01 00:00:00", b"abc"), ("u", "2024-01-01 00:00:00", b"ab"), ("u", "2024-01-01 00:00:02", b"abcd")],
