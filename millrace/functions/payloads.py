@@ -68,35 +68,45 @@ def is_json_object(text: Column) -> Column:
     return is_object(probe(text))
 
 
-def reading_struct(topic: Column, text: Column, routes: dict[str, tuple[str, str]] | None = None) -> Column:
-    """Decode a payload by its topic into ``struct(timestamp, machine, temperature, humidity, pression)``.
-
-    The payload is parsed once with the union of the topics' three-field schemas;
-    every field parses on its own, so this equals parsing each topic with its own
-    schema.  The topic then picks the measure: a measure field sent on another
-    topic is masked to NULL.  Records of unrouted topics keep NULL measures.
-    """
+def reading_fields(topic: Column, parsed: Column, routes: dict[str, tuple[str, str]] | None = None) -> list[Column]:
+    """The reading's columns from a payload parsed with ``parse_payload``: timestamp,
+    machine, temperature, humidity, pression.  The topic picks the measure; a measure
+    field sent on another topic is masked to NULL."""
     routes = routes or schemas.TOPIC_MEASURES
-    j = parse_payload(text, *[field for field, _ in routes.values()])
     measures = []
     for stored in schemas.MEASURES:
         value = None
         for topic_name, (field, target) in routes.items():
             if target == stored:
-                value = F.when(topic == topic_name, j.getField(field)) if value is None else value.when(
-                    topic == topic_name, j.getField(field))
+                value = F.when(topic == topic_name, parsed.getField(field)) if value is None else value.when(
+                    topic == topic_name, parsed.getField(field))
         measures.append((value if value is not None else F.lit(None).cast("double")).alias(stored))
-    return F.struct(event_time(j.getField("ts")).alias("timestamp"), j.getField("machine_name").alias("machine"), *measures)
+    return [event_time(parsed.getField("ts")).alias("timestamp"), parsed.getField("machine_name").alias("machine"),
+            *measures]
+
+
+def reading_struct(topic: Column, text: Column, routes: dict[str, tuple[str, str]] | None = None) -> Column:
+    """Decode a payload by its topic into ``struct(timestamp, machine, temperature, humidity, pression)``.
+
+    The payload is parsed with the union of the topics' three-field schemas; every
+    field parses on its own, so this equals parsing each topic with its own schema.
+    """
+    routes = routes or schemas.TOPIC_MEASURES
+    return F.struct(*reading_fields(topic, parse_payload(text, *[f for f, _ in routes.values()]), routes))
+
+
+def unrouted_fields(parsed: Column) -> list[Column]:
+    """Reading columns of a payload that carries no topic: every measure present is read."""
+    return [
+        event_time(parsed.getField("ts")).alias("timestamp"),
+        parsed.getField("machine_name").alias("machine"),
+        *[parsed.getField(f).alias(m) for f, m in zip(schemas.PAYLOAD_FIELDS, schemas.MEASURES)],
+    ]
 
 
 def reading_struct_unrouted(text: Column) -> Column:
-    """Decode a payload that carries no topic: every measure field present is read."""
-    j = parse_payload(text, *schemas.PAYLOAD_FIELDS)
-    return F.struct(
-        event_time(j.getField("ts")).alias("timestamp"),
-        j.getField("machine_name").alias("machine"),
-        *[j.getField(f).alias(m) for f, m in zip(schemas.PAYLOAD_FIELDS, schemas.MEASURES)],
-    )
+    """Decode a payload that carries no topic into one reading struct."""
+    return F.struct(*unrouted_fields(parse_payload(text, *schemas.PAYLOAD_FIELDS)))
 
 
 

@@ -40,7 +40,11 @@ def fields(line: Column) -> Column:
 
 def decode_columns(line: Column) -> list[Column]:
     """The six typed telemetry columns of a line, in layout order."""
-    parts = fields(line)
+    return fields_from_parts(fields(line))
+
+
+def fields_from_parts(parts: Column) -> list[Column]:
+    """The six typed telemetry columns from a line's split fields."""
     return [
         key_text(F.get(parts, 0)).alias("datetime"),
         key_text(F.get(parts, 1)).alias("machineID"),

@@ -11,40 +11,54 @@ from millrace.functions import encode, payloads, times
 READING_COLUMNS = ["timestamp", "machine", *schemas.MEASURES]
 
 
-def decode_readings(messages: DataFrame, routes: dict | None = None, keep: list[str] | None = None) -> DataFrame:
-    """One reading row per record: the topic picks the payload schema and the measure.
+def lift(df: DataFrame, keep: list, fields: list[Column]) -> DataFrame:
+    """Project ``keep`` plus computed ``fields`` through a one-row generator.
+
+    Filters on the lifted fields cannot be pushed below a generator, so expensive
+    field expressions (JSON parsing) run once per row instead of once more inside
+    every pushed-down filter.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
+def _kept_names(df: DataFrame, keep: list) -> list[str]:
+    return df.columns[: len(keep)]
+
+
+def decode_readings(messages: DataFrame, routes: dict | None = None, keep: list | None = None) -> DataFrame:
+    """One reading row per record: the topic picks the measure.
 
     Output: ``keep`` columns (default the record position), then timestamp, machine,
     temperature, humidity, pression.  Malformed payloads give NULL fields; the row stays.
+    The payload is parsed once, in its own projection, and the fields are lifted from it.
     """
     keep = schemas.RECORD_KEY if keep is None else keep
-    r = payloads.reading_struct(F.col("topic"), payloads.payload_text("value"), routes)
-    return _expand(messages.select(*keep, r.alias("_r")))
-
-
-def _expand(df: DataFrame) -> DataFrame:
-    kept = [c for c in df.columns if c != "_r"]
-    return df.select(*kept, *[F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS])
+    routes = routes or schemas.TOPIC_MEASURES
+    parsed = messages.select(*keep, F.col("topic").alias("_topic"),
+                             payloads.parse_payload(payloads.payload_text("value"), *[f for f, _ in routes.values()]).alias("_j"))
+    names = _kept_names(parsed, keep)
+    return lift(parsed, names, payloads.reading_fields(F.col("_topic"), F.col("_j"), routes))
 
 
-def decode_unrouted(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_unrouted(lines: DataFrame, keep: list | None = None) -> DataFrame:
     """Readings from payload text that carries no topic: all measures present are read."""
     keep = keep or []
-    r = payloads.reading_struct_unrouted(payloads.payload_text("value"))
-    return _expand(lines.select(*keep, r.alias("_r")))
+    parsed = lines.select(*keep, payloads.parse_payload(payloads.payload_text("value"), *schemas.PAYLOAD_FIELDS).alias("_j"))
+    return lift(parsed, _kept_names(parsed, keep), payloads.unrouted_fields(F.col("_j")))
 
 
-def flatten_reading(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
+def flatten_reading(messages: DataFrame, topic: str, keep: list | None = None) -> DataFrame:
     """The flat stream of one topic: timestamp, machine and that topic's measure."""
     field, stored = schemas.TOPIC_MEASURES[topic]
     keep = ["partition", "offset"] if keep is None else keep
-    j = payloads.parse_payload(payloads.payload_text("value"), field)
-    return messages.where(F.col("topic") == topic).select(
-        *keep,
+    parsed = messages.where(F.col("topic") == topic).select(
+        *keep, payloads.parse_payload(payloads.payload_text("value"), field).alias("_j"))
+    j = F.col("_j")
+    return lift(parsed, _kept_names(parsed, keep), [
         payloads.event_time(j.getField("ts")).alias("timestamp"),
         j.getField("machine_name").alias("machine"),
         j.getField(field).alias(stored),
-    )
+    ])
 
 
 def fanout(readings: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from millrace import schemas, session
 from millrace.functions import telemetry as tel
 from millrace.functions import times
 from millrace.operators import cleaning, profiles
+from millrace.operators import messages as msg_ops
 from millrace.sinks import batch as sinks
 from millrace.sources import files
 from millrace.sources.tables import read_table
@@ -26,8 +27,13 @@ VOLT_FLAG_THRESHOLD = 30
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
-    """Each non-blank line under the six-column layout; malformed fields become NULL."""
-    return lines.where(~tel.is_blank(F.col("line"))).select(*LINE_KEY, *tel.decode_columns(F.col("line")))
+    """Each non-blank line under the six-column layout; malformed fields become NULL.
+
+    The line is split once, in its own projection, and the fields are lifted from it
+    through a one-row generator, so filters on decoded fields do not repeat the work.
+    """
+    parts = lines.where(~tel.is_blank(F.col("line"))).select(*LINE_KEY, tel.fields(F.col("line")).alias("_parts"))
+    return msg_ops.lift(parts, LINE_KEY, tel.fields_from_parts(F.col("_parts")))
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
