@@ -96,7 +96,7 @@ def row_counts(df: DataFrame) -> DataFrame:
     return groups.agg(F.sum("_n").cast("bigint").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
 
 
-def approx_distinct_rows(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_rows(df: DataFrame, rsd: float = 0.015) -> DataFrame:
     """HyperLogLog++ estimate of the distinct rows: one pass, fixed memory per task.
 
     Row hashing skips NULL fields, so a mask of which fields are NULL is hashed with

@@ -75,5 +75,5 @@ def process_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct rows (about 1% standard error)."""
+    """HyperLogLog++ estimate of the distinct rows (about 1.2% standard error)."""
     return profiles.approx_distinct_rows(samples(spark, tables_dir))
