@@ -8,7 +8,8 @@ share of the rows becomes one long task.  These helpers split the work:
   broadcast list that separates their rows from the rest.
 * Rows of ordinary keys use the plain window (one shuffle by key).
 * Rows of hot keys are range-partitioned by ``(key, order...)``, so each task holds
-  one contiguous segment of a key's order.  The computation runs per segment, and a
+  one contiguous segment of a key's order; the segment count follows the hot rows'
+  total (about ``ROWS_PER_SEGMENT`` rows each).  The computation runs per segment, and a
   small summary per segment (its last row, its total) carries the state across
   segment boundaries.  The summary has at most ``hot keys x segments`` rows.
 
@@ -21,19 +22,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 1_000_000
+# Target rows per segment of a hot key: one task sorts about this many rows.
+ROWS_PER_SEGMENT = 2_000_000
 SEG = "_seg"
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame:
-    """Keys holding more than ``hot_rows`` rows (at most total / hot_rows of them)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows).select(key)
+def split_hot(df: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, DataFrame, int]:
+    """Rows of ordinary keys, rows of hot keys (NULL is a key like any other), and the
+    number of segments the hot rows need.
 
-
-def split_hot(df: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Rows of ordinary keys and rows of hot keys (NULL is a key like any other)."""
-    hot = F.broadcast(hot_keys(df, key, hot_rows).withColumnRenamed(key, "_hot"))
+    The segment count comes from the hot keys' row total (one scalar), so segments
+    hold about ``ROWS_PER_SEGMENT`` rows however large the hot keys grow.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
+    hot = F.broadcast(counts.select(F.col(key).alias("_hot")))
     match = df[key].eqNullSafe(hot["_hot"])
-    return df.join(hot, match, "left_anti"), df.join(hot, match, "left_semi")
+    hot_total = counts.agg(F.sum("_rows")).first()[0] or 0
+    default = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(default, -(-hot_total // ROWS_PER_SEGMENT))
+    return df.join(hot, match, "left_anti"), df.join(hot, match, "left_semi"), n
 
 
 def segments(df: DataFrame, key: str, order: list[str], n: int | None = None) -> DataFrame:
@@ -47,8 +54,8 @@ def _lag_plain(df: DataFrame, key: str, order: list[str], cols: dict[str, str])
     return df.withColumns({name: F.lag(src, 1).over(w) for src, name in cols.items()})
 
 
-def _lag_segmented(df: DataFrame, key: str, order: list[str], cols: dict[str, str]) -> DataFrame:
-    seg = segments(df, key, order)
+def _lag_segmented(df: DataFrame, key: str, order: list[str], cols: dict[str, str], n: int | None = None) -> DataFrame:
+    seg = segments(df, key, order, n)
     w = Window.partitionBy(key, SEG).orderBy(*order)
     inner = seg.withColumns({name: F.lag(src, 1).over(w) for src, name in cols.items()}).withColumn(
         "_first", F.row_number().over(w) == 1)
@@ -64,10 +71,10 @@ def _lag_segmented(df: DataFrame, key: str, order: list[str], cols: dict[str, st
 def lag_columns(df: DataFrame, key: str, order: list[str], cols: dict[str, str],
                 hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Attach the previous row's columns in ``order`` within each key (NULL first)."""
-    normal, hot = split_hot(df, key, hot_rows)
+    normal, hot, n = split_hot(df, key, hot_rows)
     out_cols = df.columns + list(cols.values())
     return _lag_plain(normal, key, order, cols).select(*out_cols).unionByName(
-        _lag_segmented(hot, key, order, cols).select(*out_cols))
+        _lag_segmented(hot, key, order, cols, n).select(*out_cols))
 
 
 def _aged_plain(df: DataFrame, key: str, ts: str, value: str, age_seconds: int, tie: str, name: str) -> DataFrame:
@@ -79,7 +86,8 @@ def _aged_plain(df: DataFrame, key: str, ts: str, value: str, age_seconds: int,
     return df.withColumn(name, F.when(~first, F.coalesce(F.expr(frame), F.lit(0.0))))
 
 
-def _aged_segmented(df: DataFrame, key: str, ts: str, value: str, age_seconds: int, tie: str, name: str) -> DataFrame:
+def _aged_segmented(df: DataFrame, key: str, ts: str, value: str, age_seconds: int, tie: str, name: str,
+                    n: int | None = None) -> DataFrame:
     """As-of form: the sum for a row is its key's running total at (its time - age).
 
     Every row becomes a point (time, value) and a question at (time - age) that
@@ -98,7 +106,7 @@ def _aged_segmented(df: DataFrame, key: str, ts: str, value: str, age_seconds: i
     asks = df.select(key, (t - F.lit(age_us)).alias("_t"), F.lit(1).alias("_kind"), F.lit(0.0).alias("_v"),
                      row.alias("_p"))
     lead = df.groupBy(key).agg(F.min(F.struct(F.col(ts).alias("t"), F.col(tie).alias("k"))).alias("_min"))
-    seg = segments(points.unionByName(asks), key, ["_t", "_kind"]).join(F.broadcast(lead), key)
+    seg = segments(points.unionByName(asks), key, ["_t", "_kind"], 2 * n if n else None).join(F.broadcast(lead), key)
     is_lead = ((F.col("_kind") == 1) & (F.col(f"_p.{ts}") == F.col("_min.t")) & (F.col(f"_p.{tie}") == F.col("_min.k")))
     w = Window.partitionBy(key, SEG).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = seg.withColumn("_lead", F.coalesce(is_lead, F.lit(False)).cast("int")).withColumns(
@@ -116,7 +124,7 @@ def aged_sum(df: DataFrame, key: str, ts: str, value: str, age_seconds: int, tie
              name: str = "aged_sum", hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Per key: sum of values of rows at least ``age_seconds`` older than each row,
     from 0.0; NULL on the key's first row in (time, tie) order."""
-    normal, hot = split_hot(df, key, hot_rows)
+    normal, hot, n = split_hot(df, key, hot_rows)
     out_cols = df.columns + [name]
     return _aged_plain(normal, key, ts, value, age_seconds, tie, name).select(*out_cols).unionByName(
-        _aged_segmented(hot, key, ts, value, age_seconds, tie, name).select(*out_cols))
+        _aged_segmented(hot, key, ts, value, age_seconds, tie, name, n).select(*out_cols))
