@@ -12,16 +12,27 @@ from pyspark.sql import functions as F
 from millrace import schemas
 
 
+def _constant(values: Column) -> Column:
+    """True when the non-NULL values are all equal (also for a single value).  Decided
+    from min and max, so it is exact whatever order partial aggregates merge in."""
+    return (F.min(values) == F.max(values)) & ~F.isnan(F.max(values))
+
+
 def correlation(a: Column | str, b: Column | str) -> Column:
     """Pearson correlation over rows where both values are present.
 
     NULL when either side has zero variance there or there are fewer than two rows;
     NaN when a value is NaN.  Written from the regression sums so that a constant
     signal yields NULL instead of a division error, in batch and streaming alike.
+    Zero variance is tested on min and max rather than on the merged moment: merging
+    an empty partial moment can leave a constant signal with a variance of a few
+    ulps, which would turn NULL into a meaningless correlation.
     """
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
-    return F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a)))
+    a_paired, b_paired = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
+    flat = _constant(a_paired) | _constant(b_paired)
+    return F.when(~flat, F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a))))
 
 
 def signal_stat_columns(signals: list[str]) -> list[Column]:

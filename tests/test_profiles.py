@@ -72,3 +72,16 @@ def test_throughput_null_rates_for_zero_span(spark):
     out = {r.topic: r for r in profiles.throughput(df, "topic", "ts", payload="value").collect()}
     assert out["t"].msgs_per_sec is None and out["t"].mb_per_sec is None and out["t"].bytes == 3
     assert out["u"].msgs_per_sec == 1.0 and out["u"].mb_per_sec == pytest.approx(6 / 2 / 1048576)
+
+
+def test_constant_signal_stays_null_across_empty_partials(spark):
+    """Partitions holding only incomplete pairs merge in empty moments; a constant
+    signal must still give a NULL correlation."""
+    import random
+
+    rng = random.Random(7)
+    # Two partials of 11 rows: 400 / 11 * 11 is not exactly 400 in floating point.
+    rows = [("m", rng.uniform(100, 200), 400.0) for _ in range(22)]
+    df = spark.createDataFrame(rows, "k string, y double, x double").repartition(2)
+    got = df.groupBy("k").agg(profiles.correlation("y", "x").alias("c"), F.count("x").alias("n")).first()
+    assert got.n == 22 and got.c is None
