@@ -7,6 +7,7 @@ share of the rows becomes one long task.  These helpers split the work:
   column.  There are at most ``total_rows / hot_rows`` of them, which bounds the
   broadcast list that separates their rows from the rest.
 * Rows of ordinary keys use the plain window (one shuffle by key).
+* When no key is hot, the plain window runs alone.
 * Rows of hot keys are range-partitioned by ``(key, order...)``, so each task holds
   one contiguous segment of a key's order; the segment count follows the hot rows'
   total (about ``ROWS_PER_SEGMENT`` rows each).  The computation runs per segment, and a
@@ -38,15 +39,27 @@ def split_hot(df: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, DataFr
     hot = F.broadcast(counts.select(F.col(key).alias("_hot")))
     match = df[key].eqNullSafe(hot["_hot"])
     hot_total = counts.agg(F.sum("_rows")).first()[0] or 0
+    if hot_total == 0:
+        return df, None, 0
     default = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = max(default, -(-hot_total // ROWS_PER_SEGMENT))
     return df.join(hot, match, "left_anti"), df.join(hot, match, "left_semi"), n
 
 
 def segments(df: DataFrame, key: str, order: list[str], n: int | None = None) -> DataFrame:
-    """Range-partition by (key, order) and tag each row with its task's segment."""
+    """Range-partition by (key, order), tag each row with its task's segment, and
+    checkpoint the result to the shared checkpoint folder.
+
+    Range bounds come from sampling, so two evaluations of the same range shuffle may
+    cut segments differently; the segment-local pass and the per-segment summary must
+    see the same cut.  The checkpoint stores it once, and a lost executor re-reads
+    it instead of re-sampling.
+    """
+    from millrace import session
+
+    session.shared_dir(df.sparkSession)
     n = n or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, key, *order).withColumn(SEG, F.spark_partition_id())
+    return df.repartitionByRange(n, key, *order).withColumn(SEG, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _lag_plain(df: DataFrame, key: str, order: list[str], cols: dict[str, str]) -> DataFrame:
@@ -73,6 +86,8 @@ def lag_columns(df: DataFrame, key: str, order: list[str], cols: dict[str, str],
     """Attach the previous row's columns in ``order`` within each key (NULL first)."""
     normal, hot, n = split_hot(df, key, hot_rows)
     out_cols = df.columns + list(cols.values())
+    if hot is None:
+        return _lag_plain(normal, key, order, cols).select(*out_cols)
     return _lag_plain(normal, key, order, cols).select(*out_cols).unionByName(
         _lag_segmented(hot, key, order, cols, n).select(*out_cols))
 
@@ -126,5 +141,7 @@ def aged_sum(df: DataFrame, key: str, ts: str, value: str, age_seconds: int, tie
     from 0.0; NULL on the key's first row in (time, tie) order."""
     normal, hot, n = split_hot(df, key, hot_rows)
     out_cols = df.columns + [name]
+    if hot is None:
+        return _aged_plain(normal, key, ts, value, age_seconds, tie, name).select(*out_cols)
     return _aged_plain(normal, key, ts, value, age_seconds, tie, name).select(*out_cols).unionByName(
         _aged_segmented(hot, key, ts, value, age_seconds, tie, name, n).select(*out_cols))

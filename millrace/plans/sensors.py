@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace import schemas, session
 from millrace.functions import times
-from millrace.operators import cleaning, messages as msg_ops, profiles
+from millrace.operators import cleaning, messages as msg_ops, ordered, profiles
 from millrace.sinks import batch as sinks
 from millrace.sinks import stream as stream_sinks
 from millrace.sources import messages as msg_sources
@@ -139,6 +139,27 @@ def partition_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
                       (F.col("max_offset") - F.col("min_offset") + 1 - F.col("records")).alias("missing"), "deliveries")
 
 
+SILENCE_SECONDS = 3600
+
+
+def sensor_reading_gaps(spark: SparkSession, tables_dir: str, silence_seconds: int = SILENCE_SECONDS,
+                        hot_rows: int = ordered.DEFAULT_HOT_ROWS) -> DataFrame:
+    """Silences: per machine and topic, consecutive readings more than an hour apart.
+
+    Readings are the decoded distinct records with a machine and an event time, in
+    (time, partition, offset) order per machine and topic.  The previous reading
+    comes from the skew-safe lag, so a machine sending a large share of all records
+    is split into segments instead of one task.
+    """
+    r = sensor_readings(spark, tables_dir).where(F.col("machine").isNotNull() & F.col("timestamp").isNotNull())
+    keyed_r = r.withColumn("_mt", F.struct("machine", "topic"))
+    seq = ordered.lag_columns(keyed_r.select("_mt", "machine", "topic", "partition", "offset", "timestamp"), "_mt",
+                              ["timestamp", "partition", "offset"], {"timestamp": "gap_start"}, hot_rows)
+    gap = times.delay_seconds("gap_start", "timestamp")
+    return seq.where(gap > F.lit(float(silence_seconds))).select(
+        "machine", "topic", "gap_start", F.col("timestamp").alias("gap_end"), gap.alias("gap_seconds"))
+
+
 def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record positions delivered more than once, with their delivery count."""
     per = log(spark, tables_dir).groupBy(*schemas.RECORD_KEY).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,6 +132,17 @@ def machine_daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def machine_signal_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine and day: each signal's mean and its change from the machine's
+    previous day with readings (NULL on a machine's first day), to spot machines
+    whose readings wander.  The window runs over the small daily table."""
+    daily = machine_daily_profile(spark, tables_dir)
+    w = Window.partitionBy("machineID").orderBy("date")
+    changes = {f"{s}_change": F.col(f"avg_{s}") - F.lag(f"avg_{s}", 1).over(w) for s in schemas.TELEMETRY_SIGNALS}
+    return daily.select("machineID", "date", *[f"avg_{s}" for s in schemas.TELEMETRY_SIGNALS],
+                        F.lag("date", 1).over(w).alias("previous_date")).withColumns(changes)
+
+
 DECODED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())] + list(schemas.TELEMETRY.fields)
 )

@@ -36,3 +36,11 @@ def test_hot_order_path_matches_sql(spark, request, name, tables):
         order = ["quantity", "_id"] if name == "shop_floor_sequence" else ["dateStart", "_id"]
         df = sequences.shop_floor_sequence(events, order, hot_rows=20)
     compare(df, duck(tables_dir), sql.load(name))
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_hot_machine_path_matches_sql(spark, request, tables):
+    """The busiest machines forced through the segmented lag."""
+    tables_dir = request.getfixturevalue(tables)
+    df = sensors.sensor_reading_gaps(spark, tables_dir, hot_rows=500)
+    compare(df, duck(tables_dir), sql.load("sensor_reading_gaps"))
