@@ -92,38 +92,38 @@ def record_checks(messages: DataFrame, late_seconds: int = 120, extra: list[str]
 
     ``not_object``: the payload is not one JSON object.  ``null_time``, ``null_machine``,
     ``null_measure``: the decoded field is NULL (NaN is a value).  ``wrong_field``: the
-    payload names the measure field of another machine topic.  ``late``: event
-    time more than ``late_seconds`` before the broker timestamp.  Only ``not_object``
-    applies to records of other topics.
+    payload names the measure field of another machine topic.  ``late``: event time more
+    than ``late_seconds`` before the broker timestamp.  Only ``not_object`` applies to
+    records of other topics.  The payload is parsed twice -- typed, and as a map of its
+    keys -- in one projection, and the checks are lifted from those parses.
     """
     extra = extra or []
+    base = [*schemas.RECORD_KEY, "timestamp", "value", *extra]
     text = payloads.payload_text("value")
-    decoded = messages.select(
-        *schemas.RECORD_KEY, "timestamp", "value", *extra,
-        payloads.probe(text).alias("_p"),
-        payloads.reading_struct(F.col("topic"), text).alias("_r"),
-    )
-    routed = F.col("topic").isin(schemas.SENSOR_TOPICS)
+    parsed = messages.select(*base, payloads.probe(text).alias("_p"),
+                             payloads.parse_payload(text, *schemas.PAYLOAD_FIELDS).alias("_j"))
+    topic, probed, j = F.col("topic"), F.col("_p"), F.col("_j")
+    routed = topic.isin(schemas.SENSOR_TOPICS)
     measure = None
     wrong = None
-    for topic, (field, stored) in schemas.TOPIC_MEASURES.items():
-        m = F.col(f"_r.{stored}")
-        measure = F.when(F.col("topic") == topic, m) if measure is None else measure.when(F.col("topic") == topic, m)
-        has_other = F.greatest(*[payloads.has_field(F.col("_p"), f) for f in schemas.PAYLOAD_FIELDS if f != field])
-        wrong = F.when(F.col("topic") == topic, has_other) if wrong is None else wrong.when(F.col("topic") == topic, has_other)
-    ev = F.col("_r.timestamp")
-    obj = payloads.is_object(F.col("_p"))
-    return decoded.select(
-        *schemas.RECORD_KEY, "timestamp", "value", *extra,
-        ev.alias("event_time"), F.col("_r.machine").alias("machine"),
-        measure.alias("measure"),
+    for topic_name, (field, _) in schemas.TOPIC_MEASURES.items():
+        measure = F.when(topic == topic_name, j.getField(field)) if measure is None else measure.when(
+            topic == topic_name, j.getField(field))
+        has_other = F.greatest(*[payloads.has_field(probed, f) for f in schemas.PAYLOAD_FIELDS if f != field])
+        wrong = F.when(topic == topic_name, has_other) if wrong is None else wrong.when(topic == topic_name, has_other)
+    ev = payloads.event_time(j.getField("ts"))
+    machine = j.getField("machine_name")
+    obj = payloads.is_object(probed)
+    return lift(parsed, base, [
+        ev.alias("event_time"), machine.alias("machine"), measure.alias("measure"),
         (~obj).alias("not_object"),
         (routed & ev.isNull()).alias("null_time"),
-        (routed & F.col("_r.machine").isNull()).alias("null_machine"),
+        (routed & machine.isNull()).alias("null_machine"),
         (routed & measure.isNull()).alias("null_measure"),
         F.coalesce(routed & obj & wrong, F.lit(False)).alias("wrong_field"),
-        F.coalesce(routed & (times.delay_seconds(ev, F.col("timestamp")) > F.lit(float(late_seconds))), F.lit(False)).alias("late"),
-    )
+        F.coalesce(routed & (times.delay_seconds(ev, F.col("timestamp")) > F.lit(float(late_seconds))),
+                   F.lit(False)).alias("late"),
+    ])
 
 
 def quarantine_reason(checks: DataFrame) -> DataFrame:
