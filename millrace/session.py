@@ -24,19 +24,32 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Target bytes per scan split and per shuffle partition.  Both keep a task's input
+# well inside executor memory; AQE starts shuffles at a high partition count and
+# merges partitions up to the advisory size, so one setting serves small and very
+# large inputs.
+PARTITION_BYTES = "256m"
+INITIAL_SHUFFLE_PARTITIONS = 4000
+
+
 def builder(app_name: str = "millrace", master: str | None = None, shuffle_partitions: int | None = None):
     """A session builder with the settings these jobs assume.
 
     AQE stays on so shuffle partition counts and skewed joins are re-planned at run
-    time; streaming state lives in RocksDB so per-key state (machines, windows,
-    record positions) can outgrow executor memory; the UI is off because jobs run
-    unattended.
+    time, starting from ``INITIAL_SHUFFLE_PARTITIONS`` and coalescing to about
+    ``PARTITION_BYTES`` each; scans split files at the same size; streaming state
+    lives in RocksDB so per-key state (machines, windows, record positions) can
+    outgrow executor memory; the UI is off because jobs run unattended.  Stateful
+    streams fix their partition count at the first checkpoint, so
+    ``shuffle_partitions`` should be set before a stream first starts.
     """
     b = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", PARTITION_BYTES)
+        .config("spark.sql.files.maxPartitionBytes", PARTITION_BYTES)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
@@ -46,6 +59,8 @@ def builder(app_name: str = "millrace", master: str | None = None, shuffle_parti
         b = b.master(master)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    elif not (master or "").startswith("local"):
+        b = b.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(INITIAL_SHUFFLE_PARTITIONS))
     return b
 
 
