@@ -19,7 +19,7 @@ Results equal the plain window's exactly; only the plan differs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 1_000_000

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from millrace import schemas
 from millrace.functions import payloads
-from millrace.sinks import batch as sinks
 from millrace.sinks import stream as stream_sinks
 from millrace.sources import documents, files, messages
 from millrace.streaming import runner

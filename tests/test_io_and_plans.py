@@ -8,7 +8,6 @@ import datetime as dt
 import math
 import posixpath
 
-import pytest
 from pyspark.sql import functions as F
 
 from millrace import schemas
