@@ -30,7 +30,7 @@ def decode_text_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 # Landed telemetry files are small (hundreds of lines), so a trigger takes many of
 # them; per-trigger overhead (state commit, snapshot write) then stays a small share.
-PROFILE_FILES_PER_TRIGGER = 64
+PROFILE_FILES_PER_TRIGGER = 128
 
 
 def telemetry_profile_stream(spark: SparkSession, landed_dir: str, work_dir: str | None = None,
