@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import extraction, language, licenses, mixing, packing, quality, secret_scan
+from millrace.llm import extraction, jaccard, language, licenses, mixing, packing, quality, secret_scan
 from millrace.llm.text import WORD
 from millrace.sources.tables import read_table
 
@@ -85,3 +85,8 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("plain", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
     counts = [count(kind) for kind in secret_scan.KINDS]
     return found.select("*", plain.alias("plain")).select("doc_id", *counts, F.sha2(told("plain"), 256).alias("base_sha256"), told("finds").alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard.similar_groups(read_table(spark, tables_dir, "documents"))
