@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,19 +44,33 @@ RANGE_SHINGLES = 2_000_000
 #: Ids that are broadcast to pick documents; more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 4_000_000
 
+#: Documents whose shingles a task holds at once.
+SLICE_ROWS = 256
+
 SETS = "doc_id long, n_shingles long, node long"
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """A few hundred rows at a time, with their shingles."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            rows = batch.slice(at, SLICE_ROWS)
+            yield rows, list(shingle_sets(rows["text"].cast(pa.large_binary()).to_pylist()))
+
+
+def _node(shingles: np.ndarray) -> int:
+    """A digest that equal sets share."""
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
 def sets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, and ``node``, a digest of the set (null if empty)."""
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [(len(s), int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) if len(s) else None)
-                     for s in shingle_sets(batch["text"])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [n for n, _ in found],
-                                "node": pd.array([key for _, key in found], "Int64")})
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, found in _slices(batches):
+            columns = [rows["doc_id"], pa.array(map(len, found), pa.int64()), pa.array([_node(s) if len(s) else None for s in found], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node"])
 
-    return docs.select("doc_id", "text").mapInPandas(digest, SETS)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(digest, SETS)
 
 
 def _searched(n: float) -> int:
@@ -71,33 +86,49 @@ def lonely_shingles(docs: DataFrame, shingles: int) -> DataFrame:
     """Per ``node``, how many searched shingles no other node holds (``lonely``)."""
     ranges = max(1, shingles // (3 * RANGE_SHINGLES))
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            hashes, nodes = [], []
-            for found in shingle_sets(batch["text"]):
-                if not len(found):
-                    continue
-                node = int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
-                low = found[:np.searchsorted(found, np.uint64(_searched(len(found))))]
+    def parts(keys: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
+        """Columns in the order of unsigned keys, cut into equal ranges of keys."""
+        part = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+        cuts = np.searchsorted(part, np.arange(ranges + 1))
+        rows = [(i, *(c[a:b].tobytes() for c in columns)) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        return pd.DataFrame(rows, columns=["part", "keys", "data"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, nodes, held = [], [], 0
+
+        def flush() -> pa.RecordBatch:
+            found, owner = _holders(np.concatenate(hashes), np.concatenate(nodes))
+            hashes.clear(), nodes.clear()
+            return pa.RecordBatch.from_pandas(parts(found, found, owner), pa.schema(
+                [("part", pa.int32()), ("keys", pa.binary()), ("data", pa.binary())]), preserve_index=False)
+
+        for _, found in _slices(batches):
+            for shingles in filter(len, found):
+                low = shingles[:np.searchsorted(shingles, np.uint64(_searched(len(shingles))))]
                 # A larger partner looks only so far; beyond, a shingle is evidence for others but not counted.
-                counted = np.searchsorted(low, np.uint64(_searched(1.25 * len(found))))
-                hashes.append(low)
-                nodes.append(np.where(np.arange(len(low)) < counted, node, 0))
-            if not hashes:
-                continue
-            held, owner = _holders(np.concatenate(hashes), np.concatenate(nodes))
-            part = (held >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-            cuts = np.searchsorted(part, np.arange(ranges + 1))
-            rows = [(i, held[a:b].tobytes(), owner[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-            yield pd.DataFrame(rows, columns=["part", "hashes", "nodes"])
-
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        _, owner = _holders(np.frombuffer(b"".join(rows["hashes"]), np.uint64), np.frombuffer(b"".join(rows["nodes"]), np.int64))
-        nodes, lonely = np.unique(owner[owner != 0], return_counts=True)
-        return pd.DataFrame({"node": nodes, "lonely": lonely})
-
-    dealt = docs.select("text").mapInPandas(deal, "part int, hashes binary, nodes binary")
-    return dealt.groupBy("part").applyInPandas(count, "node long, lonely long").groupBy("node").agg(F.sum("lonely").alias("lonely"))
+                counted = np.searchsorted(low, np.uint64(_searched(1.25 * len(shingles))))
+                hashes.append(low.copy())
+                nodes.append(np.where(np.arange(len(low)) < counted, _node(shingles), 0))
+                held += len(low)
+            if held > RANGE_SHINGLES // 2:
+                yield flush()
+                held = 0
+        if held:
+            yield flush()
+
+    def lone(rows: pd.DataFrame) -> pd.DataFrame:
+        _, owner = _holders(np.frombuffer(b"".join(rows["keys"]), np.uint64), np.frombuffer(b"".join(rows["data"]), np.int64))
+        nodes, lonely = np.unique(owner[owner != 0].view(np.uint64), return_counts=True)
+        return parts(nodes, nodes, lonely)
+
+    def total(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, lonely = np.frombuffer(b"".join(rows["keys"]), np.int64), np.frombuffer(b"".join(rows["data"]), np.int64)
+        nodes, place = np.unique(keys, return_inverse=True)
+        return pd.DataFrame({"node": nodes, "lonely": np.bincount(place, lonely, len(nodes)).astype(np.int64)})
+
+    packed = "part int, keys binary, data binary"
+    dealt = docs.select("text").mapInArrow(deal, packed)
+    return dealt.groupBy("part").applyInPandas(lone, packed).groupBy("part").applyInPandas(total, "node long, lonely long")
 
 
 def _holders(hashes: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,12 +142,14 @@ def _holders(hashes: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``id`` and all ``shingles`` of the documents named."""
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def hashes(texts: pd.Series) -> pd.Series:
-        return pd.Series([s.view(np.int64) for s in shingle_sets(texts)], dtype=object)
-
-    named = docs.select(F.col("doc_id").alias("id"), "text").join(_sendable(ids), "id", "left_semi")
-    return named.select("id", hashes("text").alias("shingles")).dropDuplicates(["id"])
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, found in _slices(batches):
+            offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([rows["id"], values], ["id", "shingles"])
+
+    named = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(_sendable(ids), "id", "left_semi")
+    return named.mapInArrow(hashes, "id long, shingles array<long>")
 
 
 def _sendable(ids: DataFrame) -> DataFrame:

@@ -65,8 +65,8 @@ def _chunk(texts: list[bytes]) -> list[np.ndarray]:
     return [np.unique(shingles[a:max(b - SHINGLE_WORDS + 1, min(a + 1, b))]) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
-def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-    """Per text, its distinct shingles as sorted hashes.
+def shingle_sets(texts: Iterable[bytes | None]) -> Iterator[np.ndarray]:
+    """Per UTF-8 text, its distinct shingles as sorted hashes.
 
     Words are runs without ASCII white space, with A-Z in lower case.  A text of fewer
     words than a shingle has is one shingle; without words there is none.
@@ -74,7 +74,7 @@ def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
     with np.errstate(over="ignore"):
         held, size = [], 0
         for text in texts:
-            held.append((text or "").encode("utf-8", "surrogatepass"))
+            held.append(text or b"")
             size += len(held[-1])
             if size >= CHUNK_BYTES:
                 yield from _chunk(held)
