@@ -36,13 +36,28 @@ def event_time(ts_text: Column) -> Column:
     return F.when(ts_text.rlike(TS_TEXT), ts_text.try_cast(T.TimestampType()))
 
 
+def _only_element(text: Column, element: T.DataType) -> Column:
+    """The text as one JSON value; NULL if more text follows it.
+
+    ``from_json`` stops at the end of the first value, so the text is read as the only
+    element of an array.
+    """
+    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(element))
+    return F.get(F.transform(F.array(read), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
+
+
+def finite(measure: Column) -> Column:
+    """A measure that is a number or NaN; infinities become NULL."""
+    return F.when(F.isnan(measure) | (F.abs(measure) < float("inf")), measure)
+
+
 def parse_payload(text: Column, *measure_fields: str) -> Column:
     """Parse a payload with a three-field (or wider) schema; measures are typed doubles.
 
     A field that does not fit its type becomes NULL on its own; the other fields keep
     their values.
     """
-    return F.from_json(text, schemas.payload_schema(*measure_fields))
+    return _only_element(text, schemas.payload_schema(*measure_fields))
 
 
 def probe(text: Column) -> Column:
@@ -51,7 +66,7 @@ def probe(text: Column) -> Column:
     NULL unless the payload is one JSON object (malformed text, arrays, scalars and
     ``null`` give NULL); a key sent with a JSON null is present with a NULL value.
     """
-    return F.from_json(text, T.MapType(T.StringType(), T.StringType()))
+    return _only_element(text, T.MapType(T.StringType(), T.StringType()))
 
 
 def is_object(probed: Column) -> Column:
@@ -78,8 +93,8 @@ def reading_fields(topic: Column, parsed: Column, routes: dict[str, tuple[str, s
         value = None
         for topic_name, (field, target) in routes.items():
             if target == stored:
-                value = F.when(topic == topic_name, parsed.getField(field)) if value is None else value.when(
-                    topic == topic_name, parsed.getField(field))
+                value = F.when(topic == topic_name, finite(parsed.getField(field))) if value is None else value.when(
+                    topic == topic_name, finite(parsed.getField(field)))
         measures.append((value if value is not None else F.lit(None).cast("double")).alias(stored))
     return [event_time(parsed.getField("ts")).alias("timestamp"), parsed.getField("machine_name").alias("machine"),
             *measures]
@@ -100,7 +115,7 @@ def unrouted_fields(parsed: Column) -> list[Column]:
     return [
         event_time(parsed.getField("ts")).alias("timestamp"),
         parsed.getField("machine_name").alias("machine"),
-        *[parsed.getField(f).alias(m) for f, m in zip(schemas.PAYLOAD_FIELDS, schemas.MEASURES)],
+        *[finite(parsed.getField(f)).alias(m) for f, m in zip(schemas.PAYLOAD_FIELDS, schemas.MEASURES)],
     ]
 
 

@@ -62,6 +62,13 @@ def segments(df: DataFrame, key: str, order: list[str], n: int | None = None) ->
     return df.repartitionByRange(n, key, *order).withColumn(SEG, F.spark_partition_id()).checkpoint(eager=True)
 
 
+def _join_same(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join a small summary on equal keys, where NULL equals NULL."""
+    right = F.broadcast(right.withColumnsRenamed({k: f"_of_{k}" for k in keys}))
+    same = [left[k].eqNullSafe(right[f"_of_{k}"]) for k in keys]
+    return left.join(right, same, how).drop(*[f"_of_{k}" for k in keys])
+
+
 def _lag_plain(df: DataFrame, key: str, order: list[str], cols: dict[str, str]) -> DataFrame:
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumns({name: F.lag(src, 1).over(w) for src, name in cols.items()})
@@ -76,7 +83,7 @@ def _lag_segmented(df: DataFrame, key: str, order: list[str], cols: dict[str, st
     # shuffle), then the last row of the segment before it.
     last = inner.groupBy(key, SEG).agg(F.max_by(F.struct(*[F.col(s).alias(s) for s in cols]), F.struct(*order)).alias("_last"))
     prev = last.select(key, SEG, F.lag("_last", 1).over(Window.partitionBy(key).orderBy(SEG)).alias("_prev"))
-    joined = inner.join(F.broadcast(prev), [key, SEG], "left")
+    joined = _join_same(inner, prev, [key, SEG], "left")
     fixed = {name: F.when(F.col("_first"), F.col(f"_prev.{src}")).otherwise(F.col(name)) for src, name in cols.items()}
     return joined.withColumns(fixed).drop(SEG, "_first", "_prev")
 
@@ -121,7 +128,7 @@ def _aged_segmented(df: DataFrame, key: str, ts: str, value: str, age_seconds: i
     asks = df.select(key, (t - F.lit(age_us)).alias("_t"), F.lit(1).alias("_kind"), F.lit(0.0).alias("_v"),
                      row.alias("_p"))
     lead = df.groupBy(key).agg(F.min(F.struct(F.col(ts).alias("t"), F.col(tie).alias("k"))).alias("_min"))
-    seg = segments(points.unionByName(asks), key, ["_t", "_kind"], 2 * n if n else None).join(F.broadcast(lead), key)
+    seg = _join_same(segments(points.unionByName(asks), key, ["_t", "_kind"], 2 * n if n else None), lead, [key])
     is_lead = ((F.col("_kind") == 1) & (F.col(f"_p.{ts}") == F.col("_min.t")) & (F.col(f"_p.{tie}") == F.col("_min.k")))
     w = Window.partitionBy(key, SEG).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = seg.withColumn("_lead", F.coalesce(is_lead, F.lit(False)).cast("int")).withColumns(
@@ -130,7 +137,7 @@ def _aged_segmented(df: DataFrame, key: str, ts: str, value: str, age_seconds: i
     before = totals.select(key, SEG, F.coalesce(
         F.sum("_total").over(Window.partitionBy(key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0.0)).alias("_before"))
-    answers = running.where(F.col("_kind") == 1).join(F.broadcast(before), [key, SEG])
+    answers = _join_same(running.where(F.col("_kind") == 1), before, [key, SEG])
     first = (F.col("_lead") == 1) & (F.col("_leads") == 1)
     return answers.select("_p.*", F.when(~first, F.col("_run") + F.col("_before")).alias(name))
 

@@ -78,8 +78,6 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     Copies of a record are identical, so any copy may stand for it.  The de-duplication
     aggregates map-side first, so a record delivered many times costs one row per task.
     """
-    if messages.isStreaming:
-        return messages.withWatermark("timestamp", "1 hour").dropDuplicatesWithinWatermark(schemas.RECORD_KEY)
     return messages.dropDuplicates(schemas.RECORD_KEY)
 
 

@@ -19,13 +19,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one stored table as they land.
 
-    A streaming file source needs a folder, so the folder is watched with a glob that
-    matches only this table's files.
+    The path is given as a glob that only the table itself matches: the source then
+    watches it whether it is a single file or a folder of part files.
     """
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(table_path(tables_dir, name)[:-1] + "[t]")

@@ -74,9 +74,7 @@ def report_query(readings: DataFrame, report: str, checkpoint: str, size: str =
     keyed on machine and window start.
 
     In complete mode a watermark neither evicts state nor drops late rows, so late
-    readings always count.  A stream that already carries a watermark (such as the
-    broker-time one that bounds de-duplication) must not declare a second, so
-    ``delay`` defaults to none.
+    readings always count, and ``delay`` defaults to none.
     """
     agg = tumbling_avg(readings, size, delay)
     return runner.start(agg, checkpoint, output_mode="complete",
@@ -95,12 +93,8 @@ def per_second_query(readings: DataFrame, table: str, checkpoint: str, delay: st
 
 def event_time_query(readings: DataFrame, table: str, checkpoint: str, keep: list[str] | None = None,
                      unique: list[str] | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Stateless: watermarked event time appended batch by batch.  Repeated deliveries
-    within a batch are removed in the sink (``unique`` columns), which keeps the plan
-    free of stateful steps, so the watermark drops nothing."""
-    append = stream_sinks.append_batches(table)
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        append(df.dropDuplicates(unique) if unique else df, batch_id)
-
+    """Stateless: watermarked event time appended batch by batch.  Repeated deliveries are
+    removed in the sink (``unique`` columns), which keeps the plan free of stateful steps,
+    so the watermark drops nothing."""
+    write = stream_sinks.append_new(table, unique) if unique else stream_sinks.append_batches(table)
     return runner.start(event_time_ready(readings, keep=keep), checkpoint, foreach_batch=write, trigger=trigger)

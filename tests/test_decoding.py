@@ -105,3 +105,15 @@ def test_fanout_decodes_back(spark):
     d1 = back[("d1", "topic-machine1")]
     assert d1.timestamp == dt.datetime(2024, 3, 5, 1, 2, 3, 456789) and d1.machine is None and d1.temperature == 20.5
     assert back[("d2", "topic-machine3")].pression == 990.5
+
+
+def test_infinities_and_trailing_text_are_no_readings(spark):
+    # Payloads made up for the test.
+    texts = ['{"temp": "Infinity"}', '{"temp": -Infinity}', '{"temp": 1.5} more', '{"temp": NaN}', '{"temp": 2.5}', '{"temp": 1},{"temp": 2}']
+    from millrace.functions import payloads as p
+    from pyspark.sql import functions as F
+
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        F.struct(*p.unrouted_fields(p.parse_payload(F.col("t"), "temp", "humd", "pres"))).alias("r"), p.is_json_object(F.col("t")).alias("ok")).collect()
+    assert [str(x.r.temperature) for x in rows] == ["None", "None", "None", "nan", "2.5", "None"]
+    assert [x.ok for x in rows][2::2] == [False, True] and not rows[5].ok

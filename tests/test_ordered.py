@@ -59,3 +59,16 @@ def test_lag_both_paths(spark, order):
     plain = sorted(tuple(r) for r in sequences.previous_event(df, "ofId", order, cols).collect())
     split = sorted(tuple(r) for r in ordered.lag_columns(df, "ofId", order, cols, hot_rows=100).collect())
     assert plain == split
+
+
+def test_null_key_is_a_key_on_both_paths(spark):
+    import datetime as dt
+
+    from millrace.operators import ordered
+
+    rows = [(None if i % 2 else "a", f"{i:03}", dt.datetime(2024, 3, 4) + dt.timedelta(hours=i), i) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, _id string, ts timestamp, v int")
+    for run in (lambda hot: ordered.lag_columns(df, "k", ["ts", "_id"], {"v": "before"}, hot),
+                lambda hot: ordered.aged_sum(df, "k", "ts", "v", 7200, hot_rows=hot)):
+        plain, split = ({tuple(r) for r in run(hot).collect()} for hot in (1000, 5))
+        assert plain == split and len(plain) == 40

@@ -16,6 +16,7 @@ from millrace import schemas
 from millrace.operators import profiles
 from millrace.sinks import stream as stream_sinks
 from millrace.sources import files
+from millrace.sources.tables import stream_table
 from millrace.streaming import ingest, keyed, profile, runner, windows
 
 UTC = dt.timezone.utc
@@ -182,3 +183,24 @@ def test_keyed_upsert_keeps_last_write(spark, scratch):
     assert set(out) == {"m1", "m2"}
     assert out["m1"].topic == "topic-machine2" and out["m1"].temperature is None and out["m1"].humidity == 5.0
     assert out["m2"].temperature == 3.0
+
+
+def test_late_partitions_and_old_copies(spark, scratch):
+    """Topics that arrive one after the other, days apart in broker time, all land once."""
+    tables, table, ck = (posixpath.join(scratch, p) for p in ("tables", "readings", "ck"))
+    src = posixpath.join(tables, "sensor_messages.parquet")
+    late = [r | {"timestamp": r["timestamp"] + dt.timedelta(days=10)} for r in log_rows(0, 8, "topic-machine2")]
+    land(src, "part-0.parquet", pa.Table.from_pylist(late, LOG_ARROW), 0)
+    land(src, "part-1.parquet", pa.Table.from_pylist(log_rows(0, 12), LOG_ARROW), 1)
+    land(src, "part-2.parquet", pa.Table.from_pylist(log_rows(0, 5) + log_rows(12, 3), LOG_ARROW), 2)
+    stream = stream_table(spark, tables, "sensor_messages", schemas.MESSAGE_LOG, max_files_per_trigger=1)
+    runner.run_available(ingest.ingest_query(stream, table, ck))
+    out = stream_sinks.read_batches(spark, table)
+    assert out.count() == 23 and out.select(*schemas.RECORD_KEY).distinct().count() == 23
+
+
+def test_empty_newest_snapshot_is_read(spark, scratch):
+    store = stream_sinks.snapshot_batches(scratch)
+    store(spark.range(3), 9)
+    store(spark.range(0), 10)
+    assert stream_sinks.latest_snapshot(spark, scratch).count() == 0
