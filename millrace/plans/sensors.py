@@ -208,7 +208,7 @@ def temperature_stream_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _temperature_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's reading once, however late a copy of it arrives.  The means keep all
     their windows as state, and the positions of the records seen stay beside them."""
-    return ingest.temperature_readings(log_stream(spark, tables_dir)).dropDuplicates(schemas.RECORD_KEY)
+    return ingest.temperature_readings(log_stream(spark, tables_dir)).dropDuplicates(["partition", "offset"])
 
 
 def stream_window_avg_append(spark: SparkSession, tables_dir: str) -> DataFrame:
