@@ -218,7 +218,7 @@ def links(full: DataFrame) -> DataFrame:
         new = _linked(pairs, full)
         found = connected_components(new if found is None else new.unionAll(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
         found = found.checkpoint()
-        return entries.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
+        return entries.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
     for turn in range(HUB_PASSES):
         hubs = placed.groupBy("entry").agg(
