@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from millrace.llm.components import connected_components
 from millrace.llm.shingles import shingle_sets
+from millrace.llm.slices import slices
 from millrace.session import shared_dir
 
 #: Shingles held by more nodes than this are frequent.
@@ -44,18 +45,13 @@ RANGE_SHINGLES = 2_000_000
 #: Ids that are broadcast to pick documents; more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 4_000_000
 
-#: Documents whose shingles a task holds at once.
-SLICE_ROWS = 256
-
 SETS = "doc_id long, n_shingles long, node long"
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """A few hundred rows at a time, with their shingles."""
-    for batch in batches:
-        for at in range(0, len(batch), SLICE_ROWS):
-            rows = batch.slice(at, SLICE_ROWS)
-            yield rows, list(shingle_sets(rows["text"].cast(pa.large_binary()).to_pylist()))
+    for rows in slices(batches):
+        yield rows, list(shingle_sets(rows["text"].cast(pa.large_binary()).to_pylist()))
 
 
 def _node(shingles: np.ndarray) -> int:
