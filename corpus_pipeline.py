@@ -18,6 +18,8 @@ from millrace.session import job_dir
 
 #: Documents that resemble every language less than this are no prose.
 LEAST_SCORE = 0.25
+#: Few, since the workers still hold memory from the stages before.
+REMEMBERED_WORDS = 100_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of 2,048 tokens, as pieces of documents with their token ids."""
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
-    return packing.pack(docs, definition, end_id=1)
+    return packing.pack(docs, definition, end_id=1, remember=REMEMBERED_WORDS)
 
 
 STAGES = [
