@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace import schemas, session
 from millrace.functions import times
-from millrace.operators import cleaning, messages as msg_ops, ordered, profiles
+from millrace.operators import cleaning, messages as msg_ops, profiles
 from millrace.sinks import batch as sinks
 from millrace.sinks import stream as stream_sinks
 from millrace.sources import messages as msg_sources
@@ -142,22 +142,23 @@ def partition_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 SILENCE_SECONDS = 3600
 
 
-def sensor_reading_gaps(spark: SparkSession, tables_dir: str, silence_seconds: int = SILENCE_SECONDS,
-                        hot_rows: int = ordered.DEFAULT_HOT_ROWS) -> DataFrame:
+def sensor_reading_gaps(spark: SparkSession, tables_dir: str, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
     """Silences: per machine and topic, consecutive readings more than an hour apart.
 
-    Readings are the decoded distinct records with a machine and an event time, in
-    (time, partition, offset) order per machine and topic.  The previous reading
-    comes from the skew-safe lag, so a machine sending a large share of all records
-    is split into segments instead of one task.
+    Time is cut into stretches as long as the shortest silence.  Readings within one are
+    never further apart, so the first and last reading of each stretch tell every
+    silence, and records delivered again change nothing.
     """
-    r = sensor_readings(spark, tables_dir).where(F.col("machine").isNotNull() & F.col("timestamp").isNotNull())
-    keyed_r = r.withColumn("_mt", F.struct("machine", "topic"))
-    seq = ordered.lag_columns(keyed_r.select("_mt", "machine", "topic", "partition", "offset", "timestamp"), "_mt",
-                              ["timestamp", "partition", "offset"], {"timestamp": "gap_start"}, hot_rows)
-    gap = times.delay_seconds("gap_start", "timestamp")
-    return seq.where(gap > F.lit(float(silence_seconds))).select(
-        "machine", "topic", "gap_start", F.col("timestamp").alias("gap_end"), gap.alias("gap_seconds"))
+    raw = msg_sources.select_topics(session.spread(log(spark, tables_dir)), topics=schemas.SENSOR_TOPICS)
+    r = msg_ops.decode_readings(raw, keep=["topic"]).where(F.col("machine").isNotNull() & F.col("timestamp").isNotNull())
+    micros = F.unix_micros("timestamp")
+    stretch = micros - F.pmod(micros, F.lit(silence_seconds * 1_000_000))
+    ends = r.groupBy("machine", "topic", stretch.alias("stretch")).agg(
+        F.min("timestamp").alias("gap_end"), F.max("timestamp").alias("last"))
+    previous = F.lag("last").over(Window.partitionBy("machine", "topic").orderBy("stretch"))
+    gap = times.delay_seconds("gap_start", "gap_end")
+    return ends.withColumn("gap_start", previous).where(gap > F.lit(float(silence_seconds))).select(
+        "machine", "topic", "gap_start", "gap_end", gap.alias("gap_seconds"))
 
 
 def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
