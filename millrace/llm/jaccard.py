@@ -11,9 +11,10 @@ at least 0.8; the result is each document's connected component.
     are indexed singly.  Frequent ones are dealt to classes, the prefix is extended by one
     shingle per class, and pairs within a class are indexed, so linked nodes still share an
     entry.
-4.  Entries are verified against full sets.  Each entry first tries its members against one
-    of them, which joins large groups of copies in linear work; then all members that are
-    still in different components are compared.
+4.  Entries are verified against full sets.  A few entries of every set, then all that
+    still hold several components, try their members against one of them, which joins large
+    groups of copies in linear work; then all members that are still in different components
+    are compared.
 
 Defined cases: null and empty texts, and texts without words, link with nothing; repeated
 rows are copies; an empty table gives an empty result; other columns are ignored.
@@ -38,8 +39,8 @@ from millrace.session import shared_dir
 
 #: Shingles held by more nodes than this are frequent.
 FREQUENT = 32
-#: Passes in which entries try their members against a single one.
-HUB_PASSES = 3
+#: Entries of each set that are tried against a single member, by pass.
+PICKS = (2, 6, 12)
 #: Shingles that one task looks through for those without a second holder.
 RANGE_SHINGLES = 2_000_000
 #: Ids that are broadcast to pick documents; more are joined by a shuffle.
@@ -183,13 +184,12 @@ def _entries(sizes: pd.Series, shared: pd.Series) -> pd.Series:
 
 
 def index(full: DataFrame) -> DataFrame:
-    """``entry`` and ``id``: linked sets have an entry in common.  Entries of one set are left out."""
+    """``id``, size ``n`` and index ``entries`` of each set: linked sets have an entry in common."""
     rows = full.select("id", F.explode("shingles").alias("hash"))
     held = rows.groupBy("hash").agg(F.count("*").alias("held")).where("held > 1")
     shared = rows.join(held, "hash").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("held", "hash"))).alias("shared"))
     sized = full.select("id", F.size("shingles").alias("n")).join(shared, "id")
-    entries = sized.select("id", "n", F.explode(_entries("n", "shared")).alias("entry")).checkpoint()
-    return entries.join(entries.groupBy("entry").count().where("count > 1").select("entry"), "entry", "left_semi")
+    return sized.select("id", "n", _entries("n", "shared").alias("entries"))
 
 
 def _linked(pairs: DataFrame, full: DataFrame) -> DataFrame:
@@ -204,30 +204,53 @@ def _sizes_fit(a: Column, b: Column) -> Column:
     return 5 * F.least(a, b) >= 4 * F.greatest(a, b)
 
 
+def _picked(turn: int, picks: int) -> Column:
+    """Some of a set's entries; similar sets tend to pick the same."""
+    nearest = lambda i: F.array_min(F.transform("entries", lambda e: e.bitwiseXOR(F.xxhash64(F.lit(turn), F.lit(i)))))
+    return F.array(*map(nearest, range(picks)))
+
+
 def links(full: DataFrame) -> DataFrame:
     """``id`` and ``component`` of all sets that link with another."""
-    entries = index(full).checkpoint()
-    found, placed = None, entries.withColumn("component", F.col("id"))
+    sets_indexed = index(full).checkpoint()
+    found = None
+
+    def place(rows: DataFrame) -> DataFrame:
+        if found is None:
+            return rows.withColumn("component", F.col("id"))
+        return rows.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-    def merge(pairs: DataFrame) -> DataFrame:
+    def merge(pairs: DataFrame) -> None:
         nonlocal found
-        new = _linked(pairs, full)
+        new = _linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), full)
         found = connected_components(new if found is None else new.unionAll(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
         found = found.checkpoint()
-        return entries.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-    for turn in range(HUB_PASSES):
-        hubs = placed.groupBy("entry").agg(
+    def try_hubs(rows: DataFrame, turn: int) -> None:
+        """Compare the members of each entry with one of them."""
+        hubs = rows.groupBy("entry").agg(
             F.min(F.struct(F.xxhash64(F.lit(turn), "id"), "id", "n", "component")).alias("hub"),
             F.min("component").alias("low"), F.max("component").alias("high"),
         ).where("low < high")
-        pairs = placed.join(hubs, "entry").where(F.col("component") != F.col("hub.component")).where(_sizes_fit(F.col("n"), F.col("hub.n")))
-        placed = merge(pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
-    torn = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("entry")
-    open_entries = placed.join(torn, "entry", "left_semi")
-    other = open_entries.select("entry", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-    pairs = open_entries.withColumnRenamed("id", "a").join(other, "entry").where("a < b and component != component_b")
-    merge(pairs.where(_sizes_fit(F.col("n"), F.col("n_b"))).select("a", "b").distinct())
+        pairs = rows.join(hubs, "entry").where(F.col("component") != F.col("hub.component")).where(_sizes_fit(F.col("n"), F.col("hub.n")))
+        merge(pairs.select(F.col("id").alias("a"), F.col("hub.id").alias("b")))
+
+    for turn, picks in enumerate(PICKS):
+        try_hubs(place(sets_indexed.select("id", "n", F.explode(_picked(turn, picks)).alias("entry"))), turn)
+
+    # Only entries that join several groups are ever stored singly.
+    entries = place(sets_indexed).select("id", "n", "component", F.explode("entries").alias("entry"))
+    torn = entries.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("entry").checkpoint()
+    entries = entries.join(_sendable(torn), "entry", "left_semi").checkpoint()
+    try_hubs(entries, len(PICKS))
+
+    entries = place(entries.drop("component")).checkpoint()
+    groups = entries.groupBy("entry", "component").count().groupBy("entry").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    # Members of an entry's largest group are compared with the others only, so its size counts once.
+    others = entries.join(groups, "entry").where("component != largest").select("entry", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
+    pairs = others.join(entries.withColumnRenamed("id", "b"), "entry").where("component != component_a")
+    merge(pairs.where(_sizes_fit(F.col("n"), F.col("n_a"))).select("a", "b"))
     return found
 
 
