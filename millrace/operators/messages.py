@@ -142,16 +142,13 @@ def quarantine_reason(checks: DataFrame) -> DataFrame:
 def quality_report(messages: DataFrame, late_seconds: int = 120) -> DataFrame:
     """Per topic: all records, distinct records and defect counts over distinct records.
 
-    Deliveries are first counted per record position (partial aggregates map-side),
-    then the checks run once per distinct record and roll up to the topic.
+    The checks run where the messages are read, so only flags are shuffled: copies of a
+    record collapse to one, which then rolls up to its topic.
     """
-    per_record = messages.groupBy(*schemas.RECORD_KEY).agg(
-        F.count(F.lit(1)).alias("_deliveries"),
-        F.first("timestamp").alias("timestamp"), F.first("value").alias("value"),
-    )
-    checked = record_checks(per_record, late_seconds, extra=["_deliveries"])
     names = ["not_object", "null_time", "null_machine", "null_measure", "wrong_field", "late"]
-    return checked.groupBy("topic").agg(
+    per_record = record_checks(messages, late_seconds).groupBy(*schemas.RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("_deliveries"), *[F.max(c).alias(c) for c in names])
+    return per_record.groupBy("topic").agg(
         F.sum("_deliveries").cast("bigint").alias("records"),
         F.count(F.lit(1)).alias("distinct_records"),
         *[F.sum(F.col(c).cast("bigint")).alias(c) for c in names],

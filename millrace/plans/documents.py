@@ -13,7 +13,9 @@ from millrace import schemas, session
 from millrace.functions import encode, times
 from millrace.operators import lookup, messages as msg_ops
 from millrace.sinks import batch as sinks
-from millrace.sources.tables import read_table
+from millrace.sinks import stream as stream_sinks
+from millrace.sources.tables import read_table, stream_table
+from millrace.streaming import runner
 
 TABLE = "reading_documents"
 UPDATES = "document_updates"
@@ -106,6 +108,19 @@ def reading_json_republish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sent.select(sinks.header_text("headers", "_id").alias("_id"), "key", "value")
 
 
+def reading_json_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish stored documents as they arrive, each once, as keyed JSON messages with the
+    document id as their header; the checkpoint lets a restart go on where it stopped."""
+    session.ensure_utc(spark)
+    job = session.job_dir(spark, "reading_json_stream")
+    arriving = stream_table(spark, tables_dir, TABLE, read_table(spark, tables_dir, TABLE).schema)
+    target = posixpath.join(job, "topics")
+    runner.run_available(stream_sinks.publish_stream(
+        republish_messages(arriving), posixpath.join(job, "checkpoint"), folder=target, topic=REPUBLISH_TOPIC, headers=["_id"]))
+    sent = sinks.read_published(spark, target)
+    return sent.select(sinks.header_text("headers", "_id").alias("_id"), "topic", "key", "value")
+
+
 def reading_topic_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON sensor message per stored measure, published on that measure's topic."""
     target = posixpath.join(session.job_dir(spark, "reading_topic_fanout"), "topics")

@@ -177,8 +177,9 @@ def malformed_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
     """Sensor records whose payload cannot give a usable reading, set aside in their
     own table with the reason."""
     table = posixpath.join(session.job_dir(spark, "malformed_message_quarantine"), "quarantine")
-    checks = msg_ops.record_checks(distinct_sensor_records(spark, tables_dir), LATE_SECONDS)
-    sinks.write_table(msg_ops.quarantine_reason(checks), table)
+    records = msg_sources.select_topics(log(spark, tables_dir), pattern=schemas.SENSOR_TOPIC_PATTERN)
+    refused = msg_ops.quarantine_reason(msg_ops.record_checks(records, LATE_SECONDS))
+    sinks.write_table(msg_sources.distinct_records(refused), table)
     return spark.read.parquet(table)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from millrace import schemas
 
@@ -19,9 +20,16 @@ TELEMETRY_CSV = {
 }
 
 
-def csv_infer(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """CSV with a header row; column types inferred from the data (one extra pass)."""
-    return spark.read.option("sep", sep).csv(path, header=True, inferSchema=True)
+def csv_infer(spark: SparkSession, path: str, sep: str = ",", text: tuple[str, ...] = ()) -> DataFrame:
+    """CSV with a header row; column types inferred from the data (one extra pass).
+
+    Columns named in ``text`` stay text whatever they hold, so codes keep leading zeros.
+    """
+    found = spark.read.option("sep", sep).csv(path, header=True, inferSchema=True)
+    if not text:
+        return found
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in text else f.dataType) for f in found.schema])
+    return spark.read.schema(schema).option("sep", sep).csv(path, header=True)
 
 
 def csv_with_schema(spark: SparkSession, path: str, schema, header: bool = True, **options) -> DataFrame:
