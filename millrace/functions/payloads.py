@@ -100,16 +100,6 @@ def reading_fields(topic: Column, parsed: Column, routes: dict[str, tuple[str, s
             *measures]
 
 
-def reading_struct(topic: Column, text: Column, routes: dict[str, tuple[str, str]] | None = None) -> Column:
-    """Decode a payload by its topic into ``struct(timestamp, machine, temperature, humidity, pression)``.
-
-    The payload is parsed with the union of the topics' three-field schemas; every
-    field parses on its own, so this equals parsing each topic with its own schema.
-    """
-    routes = routes or schemas.TOPIC_MEASURES
-    return F.struct(*reading_fields(topic, parse_payload(text, *[f for f, _ in routes.values()]), routes))
-
-
 def unrouted_fields(parsed: Column) -> list[Column]:
     """Reading columns of a payload that carries no topic: every measure present is read."""
     return [
@@ -119,13 +109,6 @@ def unrouted_fields(parsed: Column) -> list[Column]:
     ]
 
 
-def reading_struct_unrouted(text: Column) -> Column:
-    """Decode a payload that carries no topic into one reading struct."""
-    return F.struct(*unrouted_fields(parse_payload(text, *schemas.PAYLOAD_FIELDS)))
-
-
-
-
 def decode_csv(text: Column, schema, sep: str = ",") -> Column:
     """A CSV payload to a typed struct under a DDL or struct schema; a field that does
     not fit its type becomes NULL."""

@@ -38,11 +38,6 @@ def fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
-def decode_columns(line: Column) -> list[Column]:
-    """The six typed telemetry columns of a line, in layout order."""
-    return fields_from_parts(fields(line))
-
-
 def fields_from_parts(parts: Column) -> list[Column]:
     """The six typed telemetry columns from a line's split fields."""
     return [

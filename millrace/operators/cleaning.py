@@ -14,12 +14,6 @@ def _col(c: Column | str) -> Column:
     return F.col(f"`{c}`") if isinstance(c, str) else c
 
 
-def select_columns(df: DataFrame, cols: list) -> DataFrame:
-    """Project by name, by position or by column expression."""
-    picked = [df.columns[c] if isinstance(c, int) else c for c in cols]
-    return df.select(*picked)
-
-
 def select_regex(df: DataFrame, pattern: str = "^v.*", keep: list[str] | None = None) -> DataFrame:
     """Keep the columns whose name matches a regex (after any ``keep`` columns)."""
     return df.select(*(keep or []), df.colRegex(f"`{pattern}`"))

@@ -56,11 +56,6 @@ def telemetry_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
                       max_files_per_trigger=max_files_per_trigger, **TELEMETRY_CSV)
 
 
-def telemetry_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed telemetry files read once, as the six text columns (no header)."""
-    return csv_with_schema(spark, folder, schemas.TELEMETRY_TEXT, header=False, **TELEMETRY_CSV)
-
-
 def inline_rows(spark: SparkSession, rows, schema) -> DataFrame:
     """A small table from literal rows: a full (possibly nested) schema or column names."""
     return spark.createDataFrame(rows, schema)
