@@ -17,7 +17,8 @@ at least 0.8; the result is each document's connected component.
     are compared.
 
 Defined cases: null and empty texts, and texts without words, link with nothing; repeated
-rows are copies; an empty table gives an empty result; other columns are ignored.
+rows are copies; an empty table gives an empty result; other columns are ignored.  Rows are
+told apart by ``doc_id`` and text, so ids may be null or stand at several texts.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ RANGE_SHINGLES = 2_000_000
 #: Ids that are broadcast to pick documents; more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 4_000_000
 
-SETS = "doc_id long, n_shingles long, node long"
+SETS = "doc_id long, row long, n_shingles long, node long"
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -60,14 +61,19 @@ def _node(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _row() -> Column:
+    """A key that only rows with the same id and text share."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text"))
+
+
 def sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, and ``node``, a digest of the set (null if empty)."""
+    """``doc_id``, ``row``, ``n_shingles``, and ``node``, a digest of the set (null if empty)."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found in _slices(batches):
-            columns = [rows["doc_id"], pa.array(map(len, found), pa.int64()), pa.array([_node(s) if len(s) else None for s in found], pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node"])
+            columns = [rows["doc_id"], rows["row"], pa.array(map(len, found), pa.int64()), pa.array([_node(s) if len(s) else None for s in found], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_shingles", "node"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(digest, SETS)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row().alias("row"), "text").mapInArrow(digest, SETS)
 
 
 def _searched(n: float) -> int:
@@ -138,14 +144,14 @@ def _holders(hashes: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and all ``shingles`` of the documents named."""
+    """``id`` and all ``shingles`` of the rows named."""
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found in _slices(batches):
             offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
             values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64)))
             yield pa.RecordBatch.from_arrays([rows["id"], values], ["id", "shingles"])
 
-    named = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(_sendable(ids), "id", "left_semi")
+    named = docs.select(_row().alias("id"), "text").join(_sendable(ids), "id", "left_semi")
     return named.mapInArrow(hashes, "id long, shingles array<long>")
 
 
@@ -255,21 +261,26 @@ def links(full: DataFrame) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document."""
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document, which is the smallest
+    id in its group; also the keys of its ``row`` and of the group's ``first_row``."""
     shared_dir(docs.sparkSession)
     known = sets(docs).checkpoint()
-    nodes = known.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    nodes = known.where("node is not null").groupBy("node").agg(F.min(place).alias("first"), F.max("n_shingles").alias("n")).withColumn("id", F.col("first.row"))
     total = known.agg(F.sum("n_shingles")).first()[0] or 0
     open_nodes = nodes.join(lonely_shingles(docs, total), "node", "left").where("coalesce(lonely, 0) <= n div 5").select("id").checkpoint()
     full = _full_sets(docs, open_nodes).checkpoint()
-    groups = nodes.join(links(full), "id", "left").select("node", F.coalesce("component", "id").alias("group_id"))
-    return known.join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("group_id", "doc_id").alias("component_id"))
+    linked = links(full)
+    lowest = linked.join(nodes, "id").groupBy("component").agg(F.min("first").alias("lowest"))
+    groups = nodes.join(linked.join(lowest, "component").select("id", "lowest"), "id", "left").select("node", F.coalesce("lowest", "first").alias("group"))
+    placed = known.join(groups, "node", "left").withColumn("group", F.coalesce("group", place))
+    return placed.select("doc_id", "n_shingles", F.col("group.doc_id").alias("component_id"), "row", F.col("group.row").alias("first_row"))
 
 
 def keep_one(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The document with the smallest id of every group; of repeated ids, one row."""
+    """The document with the smallest id of every group; of repeated rows, one."""
     groups = groups.checkpoint()
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(_sendable(others), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    others = groups.where("row != first_row").select(F.col("row").alias("_row")).distinct()
+    kept = docs.withColumn("_row", _row()).join(_sendable(others), "_row", "left_anti")
+    repeated = groups.groupBy("row").count().where("count > 1").limit(1).count()
+    return (kept.dropDuplicates(["_row"]) if repeated else kept).select(docs.columns)

@@ -89,4 +89,4 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
-    return jaccard.similar_groups(read_table(spark, tables_dir, "documents"))
+    return jaccard.similar_groups(read_table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id")

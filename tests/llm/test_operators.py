@@ -68,6 +68,14 @@ def test_similar_groups_equal_all_pairs(docs, texts, nothing):
     assert jaccard.similar_groups(nothing).count() == 0
 
 
+def test_unlike_texts_with_one_id_are_kept(spark):
+    text = lambda start: " ".join(f"w{i}" for i in range(start, start + 40))
+    rows = [(None, text(0)), (None, text(100)), (5, text(200)), (5, text(300)), (5, text(300)), (7, text(100) + " "), (8, text(300) + " more"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in jaccard.keep_one(docs, jaccard.similar_groups(docs)).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[5], rows[2], rows[3], rows[7]], key=str)
+
+
 def test_measurements_and_policies(docs, texts):
     rows = quality.ledger(docs)
     for r in rows.collect():
