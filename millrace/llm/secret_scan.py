@@ -2,9 +2,10 @@
 
 Three patterns are searched in a text as it stands.  Then a worklist unwraps what is
 encoded: percent and backslash escapes are decoded line by line, base64 runs are decoded,
-and compressed content is inflated.  Every layer found is searched and unwrapped again
+and compressed content is inflated piece by piece.  Bytes that are no text are replaced, so they hide nothing.  Every layer found is searched and unwrapped again
 until nothing new turns up; a layer seen before at its place is not entered twice.  Each character of a
-layer remembers the part of the document it came from, so every find has a place there.
+layer remembers the part of the document it came from, so every find has a place there;
+behind base64 that is the whole run.
 
 Defined cases: null and empty texts hold nothing; finds are in order of start, then kind,
 then end; repeated rows are scanned alike; other columns are left alone.
@@ -13,8 +14,10 @@ then end; repeated rows are scanned alike; other columns are left alone.
 from __future__ import annotations
 
 import binascii
+import hashlib
 import re
 import zlib
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -29,8 +32,11 @@ KEYWORDS = ("passw", "secret", "token", "apikey", "api_key")
 ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 ESCAPE_HINT = re.compile(r"%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: Bytes that one compressed run may inflate to, which bounds a worker's memory.
-MAX_INFLATED = 64 << 20
+#: Bytes that are inflated at a time, which bounds a worker's memory.
+PIECE = 1 << 20
+#: Where inflated content can be cut: after bytes that are in no pattern or encoding, and
+#: after lines that cannot be part of a wrapped run.
+CUT = re.compile(rb"[^\t\n\r\x20-\x7e]+|\n(?<![A-Za-z0-9+/_-]{16}\n)(?<![A-Za-z0-9+/_-]{16}[ \t\r]\n)(?<![A-Za-z0-9+/_-]{16}[ \t]\r\n)")
 
 SPANS = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
@@ -54,33 +60,59 @@ def _unescape(run: str) -> str:
     return chr(int(run[2:], 16))
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """Content of a gzip or zlib stream."""
-    if data[:2] != b"\x1f\x8b" and data[:1] != b"\x78":
-        return None
-    try:
-        return zlib.decompressobj(47).decompress(data, MAX_INFLATED)
-    except zlib.error:
-        return None
-
-
-def _decode(run: str) -> str | None:
-    """The text behind a base64 run, inflated as often as needed; None if it is no text."""
+def _inflate(data: bytes, more: Iterator[bytes], rest: list[bytes]) -> Iterator[bytes]:
+    """Content of the gzip or zlib stream that begins with ``data``; what follows the stream
+    goes to ``rest``.  Data that cannot be inflated is given as it is."""
+    stream = zlib.decompressobj(47)
+    while not stream.eof:
+        try:
+            piece = stream.decompress(data, PIECE)
+        except zlib.error:
+            yield data
+            yield from more
+            return
+        if piece:
+            yield piece
+        data = stream.unconsumed_tail or (b"" if len(piece) == PIECE else next(more, b""))
+        if not data and len(piece) < PIECE:
+            break
+    rest.append(stream.unused_data)
+
+
+def _content(chunks: Iterator[bytes], around: tuple[bytes, ...] = ()) -> Iterator[bytes]:
+    """Bytes with all compressed streams in them, one after the other, inflated as often as
+    needed.  ``around`` has the streams being inflated, since one can hold itself."""
+    data = next(chunks, b"")
+    while data:
+        data = data if len(data) > 1 else data + next(chunks, b"")
+        if (data[:2] != b"\x1f\x8b" and data[:1] != b"\x78") or data in around:
+            yield data
+            yield from chunks
+            return
+        rest: list[bytes] = []
+        yield from _content(_inflate(data, chunks, rest), (*around, data))
+        data = b"".join(rest) or next(chunks, b"")
+
+
+def _decode(run: str) -> Iterator[str]:
+    """What is behind a base64 run, in pieces that no secret or encoding crosses."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
     body = body[:-1] if len(body) % 4 == 1 else body
-    data = binascii.a2b_base64(body + "=" * (-len(body) % 4))
-    while (inflated := _inflate(data)) is not None:
-        data = inflated
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
-
-
-def _layers(text: str, places: list[tuple[int, int]] | None):
-    """Decoded layers of a text, each with the places its characters came from."""
-    place = (lambda a, b: (a, b)) if places is None else (lambda a, b: (places[a][0], places[b - 1][1]))
+    held = bytearray()
+    for chunk in _content(iter([binascii.a2b_base64(body + "=" * (-len(body) % 4))])):
+        held += chunk
+        if len(held) > PIECE:
+            end = 0
+            for cut in CUT.finditer(held, len(held) - len(chunk)):
+                end = cut.end()
+            if end:
+                yield held[:end].decode("utf-8", "replace")
+                held = held[end:]
+    yield held.decode("utf-8", "replace")
+
+
+def _layers(text: str, place: Callable[[int, int], tuple[int, int]]) -> Iterator[tuple[str, Callable[[int, int], tuple[int, int]]]]:
+    """Decoded layers of a text, each with a function that places its parts in the document."""
     if ESCAPE_HINT.search(text):
         at = 0
         for line in text.split("\n"):
@@ -95,26 +127,31 @@ def _layers(text: str, places: list[tuple[int, int]] | None):
                     last = m.end()
                 out.append(line[last:])
                 origin += [place(at + i, at + i + 1) for i in range(last, len(line))]
-                yield "".join(out), origin
+                yield "".join(out), lambda a, b, origin=origin: (origin[a][0], origin[b - 1][1])
             at += len(line) + 1
     for m in BASE64.finditer(text):
-        plain = _decode(m[0])
-        if plain:
-            yield plain, [place(*m.span())] * len(plain)
+        whole = place(*m.span())
+        for plain in _decode(m[0]):
+            if plain:
+                yield plain, lambda a, b, whole=whole: whole
 
 
 def scan(text: str | None) -> list[tuple[str, int, int, bool]]:
     """All finds in a text: kind, start, end, and whether an encoding hid it."""
     text = text or ""
     base = set(matches(text))
-    hidden, seen, work = set(), set(), list(_layers(text, None))
+    hidden, seen, work = set(), set(), [_layers(text, lambda a, b: (a, b))]
     while work:
-        layer, places = work.pop()
-        if (layer, places[0], places[-1]) in seen:
+        layer, place = next(work[-1], (None, None))
+        if layer is None:
+            work.pop()
+            continue
+        known = (hashlib.blake2b(layer.encode("utf-8", "surrogatepass"), digest_size=16).digest(), place(0, len(layer)))
+        if known in seen:
             continue
-        seen.add((layer, places[0], places[-1]))
-        hidden |= {(kind, places[a][0], places[b - 1][1]) for kind, a, b in matches(layer)}
-        work += _layers(layer, places)
+        seen.add(known)
+        hidden |= {(kind, *place(a, b)) for kind, a, b in matches(layer)}
+        work.append(_layers(layer, place))
     finds = [(start, kind, end, False) for kind, start, end in base] + [(start, kind, end, True) for kind, start, end in hidden - base]
     return [(KINDS[kind], start, end, encoded) for start, kind, end, encoded in sorted(finds)]
 

@@ -120,6 +120,16 @@ def test_secrets_inside_encodings():
     assert secret_scan.scan("token=short") == secret_scan.scan(None) == [] and secret_scan.redact("clean") == "clean"
 
 
+def test_secrets_behind_odd_bytes_and_members(monkeypatch):
+    # Credentials made up for the test.
+    secret = b"password: hunter2hunter2"
+    monkeypatch.setattr(secret_scan, "PIECE", 100)
+    for data in (b"\xc2\xa0" + secret, b"\xef\xbb\xbf" + secret, b"\x0c" + secret, b"\xe9 " + secret, gzip.compress(b"hello") + gzip.compress(secret),
+                 gzip.compress(b"some words\n" * 50 + secret), gzip.compress(b"ab\n" * 31 + base64.b64encode(gzip.compress(secret)))):
+        code = base64.b64encode(data).decode()
+        assert secret_scan.scan(f"x {code} y") == [("assign", 2, 2 + len(code), True)]
+
+
 def test_page_text():
     page = ("<title>t</title><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use it</div><article><h1>Head</h1><p>One &amp; <b>two</b>"
             "<p>Short.<script>x='</p>'</script><div id=comments><p>me too</div></article><footer>(c)</footer>")
