@@ -2,7 +2,8 @@
 
 Three patterns are searched in a text as it stands.  Then a worklist unwraps what is
 encoded: percent and backslash escapes are decoded line by line, base64 runs are decoded,
-and compressed content is inflated piece by piece.  Bytes that are no text are replaced, so they hide nothing.  Every layer found is searched and unwrapped again
+each alone and, where they go on in the next lines, joined; and compressed content is
+inflated piece by piece.  Bytes that are no text are replaced, so they hide nothing.  Every layer found is searched and unwrapped again
 until nothing new turns up; a layer seen before at its place is not entered twice.  Each character of a
 layer remembers the part of the document it came from, so every find has a place there;
 behind base64 that is the whole run.
@@ -32,6 +33,8 @@ KEYWORDS = ("passw", "secret", "token", "apikey", "api_key")
 ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 ESCAPE_HINT = re.compile(r"%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: The next line of a wrapped base64 run, perhaps indented or quoted.
+NEXT_LINE = re.compile(r"[ \t]?\r?\n[ \t>]*([A-Za-z0-9+/_-]+={0,2})")
 #: Bytes that are inflated at a time, which bounds a worker's memory.
 PIECE = 1 << 20
 #: Where inflated content can be cut: after bytes that are in no pattern or encoding, and
@@ -111,6 +114,33 @@ def _decode(run: str) -> Iterator[str]:
     yield held.decode("utf-8", "replace")
 
 
+def _runs(text: str) -> Iterator[tuple[str, int, int]]:
+    """Base64 runs with their start and end: each alone, and wrapped ones joined.
+
+    A wrapped run's lines are equally long but for the last, and perhaps the first, which can
+    begin within a line.  A word at the end of the line before looks like such a first
+    part, so lines are joined both with it and without.
+    """
+    joined = 0
+    for m in BASE64.finditer(text):
+        yield m[0], *m.span()
+        if m.start() < joined:
+            continue
+        lines = [(m[0], *m.span())]
+        while lines[-1][0][-1] != "=" and (len(lines) == 1 or len(lines[-1][0]) >= 16) and (n := NEXT_LINE.match(text, lines[-1][2])):
+            lines.append((n[1], *n.span(1)))
+        joined = lines[-1][2]
+        first = 0
+        groups = {(0, len(lines))}
+        for i in range(1, len(lines) + 1):
+            if i == len(lines) or len(lines[i][0]) != len(lines[first][0]):
+                groups.add((first, min(i + 1, len(lines))))
+                first = i
+        for a, b in sorted(groups):
+            if b - a > 1:
+                yield "".join(line[0] for line in lines[a:b]), lines[a][1], lines[b - 1][2]
+
+
 def _layers(text: str, place: Callable[[int, int], tuple[int, int]]) -> Iterator[tuple[str, Callable[[int, int], tuple[int, int]]]]:
     """Decoded layers of a text, each with a function that places its parts in the document."""
     if ESCAPE_HINT.search(text):
@@ -129,9 +159,9 @@ def _layers(text: str, place: Callable[[int, int], tuple[int, int]]) -> Iterator
                 origin += [place(at + i, at + i + 1) for i in range(last, len(line))]
                 yield "".join(out), lambda a, b, origin=origin: (origin[a][0], origin[b - 1][1])
             at += len(line) + 1
-    for m in BASE64.finditer(text):
-        whole = place(*m.span())
-        for plain in _decode(m[0]):
+    for run, start, end in _runs(text):
+        whole = place(start, end)
+        for plain in _decode(run):
             if plain:
                 yield plain, lambda a, b, whole=whole: whole
 
@@ -152,6 +182,9 @@ def scan(text: str | None) -> list[tuple[str, int, int, bool]]:
         seen.add(known)
         hidden |= {(kind, *place(a, b)) for kind, a, b in matches(layer)}
         work.append(_layers(layer, place))
+    # What a single line gives away is part of the find in the lines joined.
+    wrapped = [find for find in hidden if "\n" in text[find[1]:find[2]]]
+    hidden = {(k, a, b) for k, a, b in hidden if not any(k == kind and start <= a and b <= end and b - a < end - start for kind, start, end in wrapped)}
     finds = [(start, kind, end, False) for kind, start, end in base] + [(start, kind, end, True) for kind, start, end in hidden - base]
     return [(KINDS[kind], start, end, encoded) for start, kind, end, encoded in sorted(finds)]
 

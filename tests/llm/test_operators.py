@@ -130,6 +130,20 @@ def test_secrets_behind_odd_bytes_and_members(monkeypatch):
         assert secret_scan.scan(f"x {code} y") == [("assign", 2, 2 + len(code), True)]
 
 
+def test_secrets_in_wrapped_base64():
+    # Credentials made up for the test.
+    words = random.Random(5)
+    filler = " ".join(str(words.random()) for _ in range(30))
+    text = f"{filler}\npassword: hunter2hunter2\n{filler}".encode()
+    for data, width in ((gzip.compress(text), 76), (text, 64), (b"-" * 40 + b"password: hunter2hunter2", 64)):
+        code = base64.b64encode(data).decode()
+        for end in ("\n", "\r\n", "\n  "):
+            wrapped = end.join(code[i:i + width] for i in range(0, len(code), width))
+            for before in ("x ", "see internationalization\n"):
+                redacted = secret_scan.redact(f"{before}{wrapped}\n\ny")
+                assert "[secret]" in redacted and wrapped not in redacted and not secret_scan.scan(redacted)
+
+
 def test_page_text():
     page = ("<title>t</title><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use it</div><article><h1>Head</h1><p>One &amp; <b>two</b>"
             "<p>Short.<script>x='</p>'</script><div id=comments><p>me too</div></article><footer>(c)</footer>")
