@@ -1,7 +1,7 @@
 """Licence scan by canonical digests.
 
-A text is reduced to a canonical form in which case, punctuation, copyright lines and
-equivalent spellings no longer matter, and its SHA-256 digest is joined to the digests of
+A text is reduced to a canonical form in which case, punctuation, copyright lines, a title
+above the text and equivalent spellings no longer matter, and its SHA-256 digest is joined to the digests of
 known licence texts.  Both the whole document and each of its lines are looked up, so a
 one-line notice inside an article is found as well as a stored licence file.
 
@@ -16,7 +16,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Licence texts by name; what follows an underscore tells variants of a licence apart.
 TEXTS = Path(__file__).parent / "license_texts"
+#: Some licences go on with advice on their use, which copies often leave out.
+LAST_LINE = "END OF TERMS AND CONDITIONS"
 
 #: One-line notices and the licences they name.
 NOTICES = {
@@ -42,7 +45,17 @@ SPELLINGS = (
     (r"(\p{L}{3})our(s|ed|ite)?\b", "$1or$2"),
     (r"\bhttps\b", "http"),
 )
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\s*(?:\(c\)|©|\d{4})|\(c\)\s*\d{4}|©|all rights reserved).*$"
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\s*(?:\(c\)|©|\d{4}|[\[{<])|\(c\)\s*\d{4}|©|all rights reserved).*$"
+
+#: A licence's title in canonical form, and the first lines of a text in which it can stand.
+TITLE = (r"^(?:the )?(?:mit|isc|apache|mozilla public|gnu (?:(?:lesser|library|affero) )?general public|gnu free documentation|"
+         r"(?:(?:new|simplified|modified|revised|original) )?bsd(?: [234] clause)?|[234] clause bsd) license(?: (?:mit|isc|expat|x11))?(?: version [\d ]+)?$")
+TITLE_LINES = 2
+#: Wordings of BSD licences that count as equal, in whole texts: the owner's name, and what owners are called.
+WORDINGS = (
+    (r"neither the names? of .{1,200}? nor the names of ", "neither the name nor the names of "),
+    (r"copyright owner or contributors", "copyright holder or contributors"),
+)
 
 
 def canonical_lines(text: Column) -> Column:
@@ -51,17 +64,23 @@ def canonical_lines(text: Column) -> Column:
     reduced = F.regexp_replace(reduced, r"[^\p{L}\p{N}\n]+", " ")
     for pattern, form in SPELLINGS:
         reduced = F.regexp_replace(reduced, pattern, form)
-    return F.filter(F.transform(F.split(reduced, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    lines = F.filter(F.transform(F.split(reduced, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    return F.filter(lines, lambda line, i: (i >= TITLE_LINES) | ~line.rlike(TITLE))
 
 
 def digest(lines: Column) -> Column:
     """The digest of a whole text, however it is wrapped into lines."""
-    return F.sha2(F.array_join(lines, " "), 256)
+    text = F.array_join(lines, " ")
+    for pattern, form in WORDINGS:
+        text = F.regexp_replace(text, pattern, form)
+    return F.sha2(text, 256)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``digest`` and ``license`` of every known text; a fixed list of a few dozen."""
-    texts = {path.read_text(): path.stem for path in sorted(TEXTS.glob("*.txt"))} | NOTICES
+    texts = {path.read_text(): path.stem.partition("_")[0] for path in sorted(TEXTS.glob("*.txt"))}
+    terms = {text[:text.index(LAST_LINE) + len(LAST_LINE) * kept]: name for text, name in texts.items() if LAST_LINE in text for kept in (0, 1)}
+    texts |= terms | NOTICES
     rows = F.array(*[F.struct(F.lit(text).alias("known"), F.lit(name).alias("license")) for text, name in texts.items()])
     return (
         spark.range(1).select(F.inline(rows))

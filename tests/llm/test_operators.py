@@ -162,6 +162,24 @@ def test_licenses_by_digest(spark, nothing):
     assert licenses.scan(nothing, licenses.known_licenses(spark)).count() == 0
 
 
+def test_full_license_texts(spark):
+    text = lambda name: (licenses.TEXTS / f"{name}.txt").read_text()
+    apache = text("Apache-2.0_full")
+    cases = [
+        ("MIT", "MIT License\n\nCopyright (c) 2020 Somebody\n\n" + text("MIT")),
+        ("MIT", "The MIT License (MIT)\n\n" + text("MIT")),
+        ("Apache-2.0", apache),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Somebody")),
+        ("Apache-2.0", apache[:apache.index("   APPENDIX")]),
+        ("GPL-3.0", text("GPL-3.0")), ("GPL-2.0", text("GPL-2.0")), ("LGPL-2.1", text("LGPL-2.1")), ("MPL-2.0", text("MPL-2.0")),
+        ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Somebody\nAll rights reserved.\n\n" + text("BSD-3-Clause").replace("the author nor", "Somebody nor")),
+        ("BSD-2-Clause", text("BSD-2-Clause")), (None, "MIT License"),
+    ]
+    df = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in licenses.scan(df, licenses.known_licenses(spark)).collect()}
+    assert [found[i] for i in range(len(cases))] == [name for name, _ in cases]
+
+
 def test_languages(spark, nothing):
     rows = [(i, t, lang) for i, (t, lang) in enumerate([("the house and the garden with the tree", "en"), ("das Haus und der Garten mit dem Baum", "de")] * 5)]
     profiles = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
