@@ -32,6 +32,7 @@ MANY_STOP_WORDS, SOME_STOP_WORDS, MANY_LINKS = 0.30, 0.15, 0.33
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*)>""", re.DOTALL)
 UNREAD = {name: re.compile(rf"</{name}\b", re.IGNORECASE) for name in
           ("script", "style", "title", "textarea", "noscript", "iframe", "template", "svg", "select", "object")}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr input".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -43,23 +44,45 @@ FURNITURE_NAME = re.compile(
     r"notices?|alert|popup|modal|overlay|newsletter|subscribe|subscription|signup|share|sharing|social|related|recommended|"
     r"comments?|commentlist|disqus|repl(?:y|ies)|respond|sidebar|widgets?|menu|nav|navbar|navigation|breadcrumbs?|pagination|"
     r"pager|footer|masthead|toolbar|login|search|complementary|contentinfo|banner)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that are furniture in an article as well, unless they are a section's; others may be its subject.
+FOREIGN_NAME = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertisements?|advertising|sponsored|comments?|comment-?list|comments-(?:area|section)|disqus_thread|respond)(?:$|\s)", re.IGNORECASE)
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 IN, OUT, OPEN = 1, 0, None
+#: Labels from here on number the elements in an article whose name is one of furniture.
+DOUBT = 2
 
 
 def _label(name: str, attributes: str, around: int | None) -> int | None:
     """What an element says about its text, given what the element around it says."""
-    if around == OUT or name in FURNITURE or (name == "header" and around != IN):
+    if around == OUT or name in FURNITURE or (name == "header" and around is OPEN):
         return OUT
+    doubt = False
     if attributes:
         for key, value in ATTRIBUTE.findall(attributes):
             key, value = key.lower(), value.strip("\"'")
-            if key in ("class", "id", "role") and FURNITURE_NAME.search(value):
-                return OUT
+            if key in ("class", "id", "role") and FURNITURE_NAME.search(value) and not (key == "id" and name in HEADINGS):
+                if around is OPEN or name == "a" or (name != "section" and FOREIGN_NAME.search(value)):
+                    return OUT
+                doubt = name not in INLINE
             if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "style" and HIDDEN_STYLE.search(value)):
                 return OUT
-    return IN if name in CONTENT else around
+    if doubt:
+        return DOUBT
+    return IN if name in CONTENT and around is OPEN else around
+
+
+def _settled(found: list[tuple[str, int, int | None]]) -> list[tuple[str, int, int | None]]:
+    """Blocks with every doubt decided: an element is furniture if its text is short or
+    mostly links, as its name says, and else part of the article."""
+    sizes: dict[int, list[int]] = {}
+    for text, linked, label in found:
+        if label is not OPEN and label >= DOUBT:
+            size = sizes.setdefault(label, [0, 0])
+            size[0] += len(text)
+            size[1] += linked
+    says = {label: OUT if length < LONG or linked > MANY_LINKS * length else IN for label, (length, linked) in sizes.items()}
+    return [(text, linked, says.get(label, label)) for text, linked, label in found]
 
 
 def blocks(page: str) -> list[tuple[str, int, int | None]]:
@@ -67,6 +90,7 @@ def blocks(page: str) -> list[tuple[str, int, int | None]]:
     found, parts, linked = [], [], 0
     stack: list[tuple[str, int | None]] = [("", OPEN)]
     links = at = 0
+    doubts = DOUBT
 
     def close() -> None:
         nonlocal linked
@@ -112,9 +136,12 @@ def blocks(page: str) -> list[tuple[str, int, int | None]]:
         elif name not in VOID and not tag[3].endswith("/"):
             if name in ("p", "li") and stack[-1][0] == name:
                 stack.pop()
-            stack.append((name, _label(name, tag[3], stack[-1][1])))
+            label = _label(name, tag[3], stack[-1][1])
+            if label == DOUBT:
+                label = doubts = doubts + 1
+            stack.append((name, label))
     close()
-    return found
+    return _settled(found)
 
 
 def first_pass(text: str, linked: int, markup: int | None) -> int | None:

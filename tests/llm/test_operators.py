@@ -162,6 +162,14 @@ def test_licenses_by_digest(spark, nothing):
     assert licenses.scan(nothing, licenses.known_licenses(spark)).count() == 0
 
 
+def test_sections_named_like_furniture():
+    prose = "Others have looked at the same question and found that it is hard to answer. " * 4
+    page = (f"<article><h2 id='search'>Search</h2><p>We look.</p><section id='related-work'><h2>Related work</h2><p>{prose}</p></section>"
+            f"<section id='social-history'><p>{prose}</p><p>So it was.</p></section><div class='share'><a href=/>Share it</a></div>"
+            f"<div class='related'>{'<p><a href=/>Another page that is linked here</a></p>' * 9}</div><div class='ad'>{prose}</div></article>")
+    assert extraction.main_text(page).split("\n") == ["Search", "We look.", "Related work", prose.strip(), prose.strip(), "So it was."]
+
+
 def test_full_license_texts(spark):
     text = lambda name: (licenses.TEXTS / f"{name}.txt").read_text()
     apache = text("Apache-2.0_full")
