@@ -3,7 +3,8 @@
 Markup is cut into blocks of text.  The first pass decides the clear ones: text inside
 page furniture (menus, headers, footers, sidebars, notices, adverts, forms, comments) is
 out, text inside an article or main element is in, and elsewhere long blocks with many stop
-words are in while link lists are out.  The second pass gives each remaining short block
+words are in while link lists are out.  Where a page is in a language whose stop words are
+not known, length and whole sentences count instead.  The second pass gives each remaining short block
 the label of its nearest decided neighbour.
 
 Defined cases: a null or empty page has an empty text; unclosed elements end with the
@@ -29,6 +30,8 @@ STOP_WORDS = frozenset(
 SHORT, LONG = 70, 200
 MANY_STOP_WORDS, SOME_STOP_WORDS, MANY_LINKS = 0.30, 0.15, 0.33
 
+SENTENCE_ENDS = tuple(".!?…。！？؟।")
+
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*)>""", re.DOTALL)
 UNREAD = {name: re.compile(rf"</{name}\b", re.IGNORECASE) for name in
           ("script", "style", "title", "textarea", "noscript", "iframe", "template", "svg", "select", "object")}
@@ -144,7 +147,19 @@ def blocks(page: str) -> list[tuple[str, int, int | None]]:
     return _settled(found)
 
 
-def first_pass(text: str, linked: int, markup: int | None) -> int | None:
+def stop_word_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
+
+
+def is_familiar(cut: list[tuple[str, int, int | None]]) -> bool:
+    """Whether stop words tell prose on a page: the blocks that markup leaves open and that
+    are no link lists have some."""
+    texts = [text for text, linked, markup in cut if markup is OPEN and len(text) >= SHORT and linked <= MANY_LINKS * len(text)]
+    return not texts or stop_word_share(" ".join(texts)) >= SOME_STOP_WORDS
+
+
+def first_pass(text: str, linked: int, markup: int | None, familiar: bool = True) -> int | None:
     """Whether a block is in, out or open, by markup, links, length and stop words."""
     if markup is not OPEN:
         return markup
@@ -152,11 +167,10 @@ def first_pass(text: str, linked: int, markup: int | None) -> int | None:
         return OUT
     if len(text) < SHORT:
         return OPEN
-    words = text.lower().split()
-    share = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
-    if share >= MANY_STOP_WORDS or (share >= SOME_STOP_WORDS and len(text) >= LONG):
+    share = stop_word_share(text)
+    if share >= MANY_STOP_WORDS or (len(text) >= LONG and (share >= SOME_STOP_WORDS or not familiar)):
         return IN
-    return OPEN if share >= SOME_STOP_WORDS else OUT
+    return IN if not familiar and text.endswith(SENTENCE_ENDS) else OPEN
 
 
 def second_pass(labels: list[int | None]) -> list[int]:
@@ -176,7 +190,8 @@ def second_pass(labels: list[int | None]) -> list[int]:
 def main_text(page: str | None) -> str:
     """The blocks that belong to a page's main text, one per line."""
     cut = blocks(page or "")
-    kept = second_pass([first_pass(*block) for block in cut])
+    familiar = is_familiar(cut)
+    kept = second_pass([first_pass(*block, familiar) for block in cut])
     return "\n".join(block[0] for block, label in zip(cut, kept) if label)
 
 

@@ -170,6 +170,12 @@ def test_sections_named_like_furniture():
     assert extraction.main_text(page).split("\n") == ["Search", "We look.", "Related work", prose.strip(), prose.strip(), "So it was."]
 
 
+def test_pages_in_other_languages():
+    polish = ["Kot i pies mieszkają razem w starym domu nad rzeką, gdzie latem kwitną jabłonie.", "Zimą rzeka zamarza, więc dzieci jeżdżą na łyżwach aż do zmroku i wracają głodne. " * 3]
+    page = "<nav><a href=/>Start</a></nav><div><h1>Dom</h1>" + "".join(f"<p>{text}</p>" for text in polish) + "</div><footer>(c)</footer>"
+    assert extraction.main_text(page).split("\n")[-2:] == [text.strip() for text in polish]
+
+
 def test_full_license_texts(spark):
     text = lambda name: (licenses.TEXTS / f"{name}.txt").read_text()
     apache = text("Apache-2.0_full")
