@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import extraction, jaccard, language, licenses, mixing, packing, quality, secret_scan
+from millrace.llm import extraction, jaccard, language, licenses, mixing, packing, quality, secret_scan, simhash, vector_codes
 from millrace.llm.text import WORD
 from millrace.sources.tables import read_table
 
@@ -90,3 +90,15 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard.similar_groups(read_table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash of every document and the group of documents that it links to."""
+    found = simhash.near_copies(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding as a code of 16 bytes, with what the code loses."""
+    coded, books = vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256"))
