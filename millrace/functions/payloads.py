@@ -111,6 +111,8 @@ def unrouted_fields(parsed: Column) -> list[Column]:
 
 def decode_csv(text: Column, schema, sep: str = ",") -> Column:
     """A CSV payload to a typed struct under a DDL or struct schema; a field that does
-    not fit its type becomes NULL."""
+    not fit its type becomes NULL.  Fields in double quotes may hold separators, line breaks
+    and doubled quotes."""
     ddl = schema if isinstance(schema, str) else schema.simpleString()[len("struct<"):-1].replace(":", " ")
-    return F.from_csv(text, ddl, {"sep": sep})
+    return F.from_csv(text, ddl, {"sep": sep, "escape": '"', "multiLine": "true", "lineSep": "\n",
+                                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import schemas
-from millrace.functions import encode, payloads, times
+from millrace.functions import encode, payloads, telemetry, times
 
 READING_COLUMNS = ["timestamp", "machine", *schemas.MEASURES]
 
@@ -47,6 +47,25 @@ def decode_unrouted(lines: DataFrame, keep: list | None = None) -> DataFrame:
     return lift(parsed, _kept_names(parsed, keep), payloads.unrouted_fields(F.col("_j")))
 
 
+CSV_READING = "ts string, machine string, temperature string"
+
+
+def decode_csv_readings(messages: DataFrame, keep: list | None = None) -> DataFrame:
+    """Readings from payloads of CSV text: time, machine, temperature.
+
+    CSV has no types, so any decimal number (or NaN) is a temperature.  Missing and empty
+    fields are NULL, and an empty payload keeps its row.
+    """
+    keep = ["partition", "offset"] if keep is None else keep
+    parsed = messages.select(*keep, payloads.decode_csv(payloads.payload_text("value"), CSV_READING).alias("_c"))
+    field = F.col("_c").getField
+    return lift(parsed, _kept_names(parsed, keep), [
+        payloads.event_time(field("ts")).alias("timestamp"),
+        telemetry.key_text(field("machine")).alias("machine"),
+        payloads.finite(telemetry.measure(field("temperature"))).alias("temperature"),
+    ])
+
+
 def flatten_reading(messages: DataFrame, topic: str, keep: list | None = None) -> DataFrame:
     """The flat stream of one topic: timestamp, machine and that topic's measure."""
     field, stored = schemas.TOPIC_MEASURES[topic]
@@ -57,7 +76,7 @@ def flatten_reading(messages: DataFrame, topic: str, keep: list | None = None) -
     return lift(parsed, _kept_names(parsed, keep), [
         payloads.event_time(j.getField("ts")).alias("timestamp"),
         j.getField("machine_name").alias("machine"),
-        j.getField(field).alias(stored),
+        payloads.finite(j.getField(field)).alias(stored),
     ])
 
 
@@ -107,8 +126,8 @@ def record_checks(messages: DataFrame, late_seconds: int = 120, extra: list[str]
     measure = None
     wrong = None
     for topic_name, (field, _) in schemas.TOPIC_MEASURES.items():
-        measure = F.when(topic == topic_name, j.getField(field)) if measure is None else measure.when(
-            topic == topic_name, j.getField(field))
+        sent = payloads.finite(j.getField(field))
+        measure = F.when(topic == topic_name, sent) if measure is None else measure.when(topic == topic_name, sent)
         has_other = F.greatest(*[payloads.has_field(probed, f) for f in schemas.PAYLOAD_FIELDS if f != field])
         wrong = F.when(topic == topic_name, has_other) if wrong is None else wrong.when(topic == topic_name, has_other)
     ev = payloads.event_time(j.getField("ts"))

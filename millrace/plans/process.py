@@ -14,7 +14,8 @@ from millrace.sources.tables import read_table
 
 TABLE = "process_samples"
 SCREENED = "T_data_1_1"
-CODES = ("batch_code",)
+#: Types that an export's columns have even where its values would suggest others.
+EXPORT_TYPES = {"sample_time": "timestamp", "batch_code": "string", **dict.fromkeys(schemas.PROCESS_MEASURES, "double")}
 WORKING_RANGE = (220, 282)
 THRESHOLD = 250
 
@@ -45,7 +46,7 @@ def screen_process_file(spark: SparkSession, csv_path: str, summary_table: str)
     inferred types, publish the column summary of the kept rows to ``summary_table``,
     and return the filtered, flagged table."""
     session.ensure_utc(spark)
-    screened = screen(files.csv_infer(spark, csv_path, text=CODES))
+    screened = screen(files.csv_infer(spark, csv_path, EXPORT_TYPES))
     sinks.write_table(column_summary(screened), summary_table)
     return screened
 

@@ -15,7 +15,7 @@ from millrace.functions import times
 from millrace.operators import cleaning, messages as msg_ops
 from millrace.sinks import stream as stream_sinks
 from millrace.sources import files, messages as msg_sources
-from millrace.streaming import profile, runner
+from millrace.streaming import ingest, profile, runner
 
 FEED_POSITION = ["topic", "partition", "offset"]
 
@@ -28,6 +28,23 @@ def decode_text_feed(spark: SparkSession, folder: str) -> DataFrame:
     return msg_ops.decode_unrouted(lines, keep=FEED_POSITION)
 
 
+def ingest_text_feed(spark: SparkSession, folder: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land new lines of a text feed in the stored readings, each line once, and return what
+    is stored.  A line that lands again, in whatever file, is known by its source position."""
+    session.ensure_utc(spark)
+    lines = msg_sources.read_line_feed(spark, folder, positioned=True, stream=True, max_files_per_trigger=max_files_per_trigger)
+    plan = lambda feed: msg_ops.decode_unrouted(feed, keep=FEED_POSITION)
+    runner.run_available(ingest.ingest_query(lines, table, checkpoint, plan=plan))
+    return stream_sinks.read_batches(spark, table)
+
+
+def ingest_csv_payloads(spark: SparkSession, messages: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Land a stream of CSV payloads in the stored readings, each record once."""
+    session.ensure_utc(spark)
+    runner.run_available(ingest.ingest_query(messages, table, checkpoint, plan=msg_ops.decode_csv_readings))
+    return stream_sinks.read_batches(spark, table)
+
+
 # Landed telemetry files are small (hundreds of lines), so a trigger takes many of
 # them; per-trigger overhead (state commit, snapshot write) then stays a small share.
 PROFILE_FILES_PER_TRIGGER = 128

@@ -1,8 +1,9 @@
-"""Landed files and in-memory rows: CSV with or without a header, folders as streams."""
+"""Landed files: CSV with or without a header, folders as streams."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace import schemas
@@ -20,16 +21,42 @@ TELEMETRY_CSV = {
 }
 
 
-def csv_infer(spark: SparkSession, path: str, sep: str = ",", text: tuple[str, ...] = ()) -> DataFrame:
+#: CSV that reads back exactly: fields verbatim, quotes doubled, NULL as an empty field,
+#: empty text as a pair of quotes, and times to the microsecond.
+CSV_ROUND_TRIP = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+# What a reader puts in place of a pair of quotes, since empty text would be NULL.
+_EMPTY = "\u0001"
+
+
+def read_round_trip(spark: SparkSession, path: str, schema=None, header: bool = True, **options) -> DataFrame:
+    """CSV written with ``CSV_ROUND_TRIP``, under a schema or with inferred types."""
+    reader = spark.read.options(**(CSV_ROUND_TRIP | {"emptyValue": _EMPTY} | options)).option("header", str(header).lower())
+    found = (reader.schema(schema) if schema else reader.option("inferSchema", "true")).csv(path)
+    texts = {f.name: F.when(F.col(f"`{f.name}`") != _EMPTY, F.col(f"`{f.name}`")).when(F.col(f"`{f.name}`").isNotNull(), "")
+             for f in found.schema if isinstance(f.dataType, T.StringType)}
+    return found.withColumns(texts)
+
+
+def csv_infer(spark: SparkSession, path: str, known: dict[str, str] | None = None) -> DataFrame:
     """CSV with a header row; column types inferred from the data (one extra pass).
 
-    Columns named in ``text`` stay text whatever they hold, so codes keep leading zeros.
+    Columns in ``known`` (name to type) have that type whatever they hold: codes keep leading
+    zeros, and a measure without any value is still a number.  Quoted fields may hold line
+    breaks, so a file is read by one task.
     """
-    found = spark.read.option("sep", sep).csv(path, header=True, inferSchema=True)
-    if not text:
+    found = read_round_trip(spark, path, multiLine="true")
+    if not known:
         return found
-    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in text else f.dataType) for f in found.schema])
-    return spark.read.schema(schema).option("sep", sep).csv(path, header=True)
+    schema = T.StructType([T.StructField(f.name, T.StringType() if known.get(f.name) == "string" else f.dataType) for f in found.schema])
+    rows = read_round_trip(spark, path, schema, multiLine="true")
+    return rows.withColumns({name: F.col(name).cast(kind) for name, kind in known.items() if name in rows.columns and kind != "string"})
 
 
 def csv_with_schema(spark: SparkSession, path: str, schema, header: bool = True, **options) -> DataFrame:
@@ -56,11 +83,6 @@ def telemetry_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
                       max_files_per_trigger=max_files_per_trigger, **TELEMETRY_CSV)
 
 
-def inline_rows(spark: SparkSession, rows, schema) -> DataFrame:
-    """A small table from literal rows: a full (possibly nested) schema or column names."""
-    return spark.createDataFrame(rows, schema)
-
-
 def sql_view(df: DataFrame, name: str, query: str | None = None) -> DataFrame:
     """Register a table or stream under a name for SQL, optionally running a query on it."""
     df.createOrReplaceTempView(name)

@@ -6,7 +6,7 @@ does not care where the records came from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import schemas
@@ -81,21 +81,37 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(schemas.RECORD_KEY)
 
 
-def read_line_feed(spark: SparkSession, folder: str, *, positioned: bool = False, stream: bool = False) -> DataFrame:
+#: How a payload's line breaks are written within a line; the sign itself comes first.
+LINE_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+
+
+def feed_line(value: Column, *position: Column) -> Column:
+    """A payload as one line of text behind its source position, tab-separated."""
+    for plain, code in LINE_ESCAPES:
+        value = F.replace(value, F.lit(plain), F.lit(code))
+    return F.concat_ws("\t", *[p.cast("string") for p in position], F.coalesce(value, F.lit("")))
+
+
+def read_line_feed(spark: SparkSession, folder: str, *, positioned: bool = False, stream: bool = False,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw text payload lines landed in a folder, one payload per line.
 
-    With ``positioned`` each line starts with the record's source position as
-    ``topic<TAB>partition<TAB>offset<TAB>`` before the payload; the position becomes
-    the ``topic``, ``partition`` and ``offset`` columns and ``value`` is the payload.
+    With ``positioned``, lines are those of ``feed_line`` with topic, partition and offset;
+    the position becomes columns and ``value`` is the payload, line breaks restored.
     """
     reader = spark.readStream if stream else spark.read
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.text(folder)
     if not positioned:
         return lines
     parts = F.split(F.col("value"), "\t", 4)
+    value = F.get(parts, 3)
+    for plain, code in reversed(LINE_ESCAPES):
+        value = F.replace(value, F.lit(code), F.lit(plain))
     return lines.select(
-        parts.getItem(0).alias("topic"),
-        parts.getItem(1).cast("int").alias("partition"),
-        parts.getItem(2).cast("bigint").alias("offset"),
-        parts.getItem(3).alias("value"),
+        F.get(parts, 0).alias("topic"),
+        F.get(parts, 1).try_cast("int").alias("partition"),
+        F.get(parts, 2).try_cast("bigint").alias("offset"),
+        value.alias("value"),
     )
