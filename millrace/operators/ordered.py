@@ -19,7 +19,7 @@ Results equal the plain window's exactly; only the plan differs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 1_000_000
@@ -152,3 +152,33 @@ def aged_sum(df: DataFrame, key: str, ts: str, value: str, age_seconds: int, tie
         return _aged_plain(normal, key, ts, value, age_seconds, tie, name).select(*out_cols)
     return _aged_plain(normal, key, ts, value, age_seconds, tie, name).select(*out_cols).unionByName(
         _aged_segmented(hot, key, ts, value, age_seconds, tie, name, n).select(*out_cols))
+
+
+#: Running values are computed within stretches of this many seconds first.
+STRETCH_SECONDS = 3600
+
+
+def running(df: DataFrame, keys: list[str], ts: str, values: dict[str, Column], how: str,
+            stretch_seconds: int = STRETCH_SECONDS) -> DataFrame:
+    """Per key in time order, the running ``"max"`` or ``"sum"`` of each value up to a row's time,
+    all rows of that very time included.
+
+    Time is cut into stretches, so a busy key is spread over many tasks: each stretch runs on
+    its own, and only its last value travels to the later ones.  Both steps read the rows, which
+    are checkpointed so that they are computed once.  NULL is a key of its own, and NULL values
+    count for nothing.
+    """
+    from millrace import session
+
+    session.shared_dir(df.sparkSession)
+    combine = F.greatest if how == "max" else (lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+    fold = F.max if how == "max" else F.sum
+    stretch = F.floor(F.unix_seconds(F.col(ts)) / stretch_seconds)
+    within = Window.partitionBy(*keys, SEG).orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    stored = df.withColumn(SEG, stretch).withColumns({f"_in_{name}": value for name, value in values.items()}).checkpoint()
+    rows = stored.withColumns({name: fold(f"_in_{name}").over(within) for name in values})
+    last = stored.groupBy(*keys, SEG).agg(*[fold(f"_in_{name}").alias(f"_all_{name}") for name in values])
+    earlier = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(*[F.col(c).alias(f"_of_{c}") for c in [*keys, SEG]], *[fold(f"_all_{name}").over(earlier).alias(f"_before_{name}") for name in values])
+    same = [rows[c].eqNullSafe(carried[f"_of_{c}"]) for c in [*keys, SEG]]
+    return rows.join(carried, same).select(*df.columns, *[combine(F.col(name), F.col(f"_before_{name}")).alias(name) for name in values])

@@ -5,9 +5,10 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace import schemas, session
-from millrace.operators import cleaning, profiles
+from millrace.operators import cleaning, profiles, sequences
 from millrace.sinks import batch as sinks
 from millrace.sources import files
 from millrace.sources.tables import read_table
@@ -78,3 +79,10 @@ def process_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the distinct rows (about 1.2% standard error)."""
     return profiles.approx_distinct_rows(samples(spark, tables_dir))
+
+
+def process_excursions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch, each spell in which the process temperature stays outside its working range."""
+    kept = cleaning.drop_negative(cleaning.distinct_rows(samples(spark, tables_dir)), SCREENED)
+    measured = kept.where(F.col(SCREENED).isNotNull() & ~F.isnan(SCREENED))
+    return sequences.spells(measured, ["batch_code"], "sample_time", SCREENED, ~F.col(SCREENED).between(*WORKING_RANGE))

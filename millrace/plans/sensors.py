@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace import schemas, session
 from millrace.functions import times
-from millrace.operators import cleaning, messages as msg_ops, profiles
+from millrace.operators import cleaning, messages as msg_ops, profiles, sequences
 from millrace.sinks import batch as sinks
 from millrace.sinks import stream as stream_sinks
 from millrace.sources import messages as msg_sources
@@ -183,6 +183,13 @@ def malformed_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.parquet(table)
 
 
+def sensor_state_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every reading, the machine's last known temperature, humidity and pressure at that
+    moment.  Event time decides, so late readings take their place."""
+    r = sensor_readings(spark, tables_dir).where(F.col("timestamp").isNotNull() & F.col("machine").isNotNull())
+    return sequences.last_known(r, "machine", "timestamp", schemas.MEASURES, ["partition", "offset"])
+
+
 # ---- streaming jobs --------------------------------------------------------------
 
 def sensor_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime as _dt
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace import schemas, session
 from millrace.functions import telemetry as tel
 from millrace.functions import times
-from millrace.operators import cleaning, profiles
+from millrace.operators import cleaning, keyed, profiles
 from millrace.operators import messages as msg_ops
 from millrace.sinks import batch as sinks
 from millrace.sources import files
@@ -26,14 +26,14 @@ HIGH_VOLTAGE = 200
 VOLT_FLAG_THRESHOLD = 30
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
+def decode_lines(lines: DataFrame, keep: list[str] = LINE_KEY) -> DataFrame:
     """Each non-blank line under the six-column layout; malformed fields become NULL.
 
     The line is split once, in its own projection, and the fields are lifted from it
     through a one-row generator, so filters on decoded fields do not repeat the work.
     """
-    parts = lines.where(~tel.is_blank(F.col("line"))).select(*LINE_KEY, tel.fields(F.col("line")).alias("_parts"))
-    return msg_ops.lift(parts, LINE_KEY, tel.fields_from_parts(F.col("_parts")))
+    parts = lines.where(~tel.is_blank(F.col("line"))).select(*keep, tel.fields(F.col("line")).alias("_parts"))
+    return msg_ops.lift(parts, keep, tel.fields_from_parts(F.col("_parts")))
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,8 +173,8 @@ def telemetry_daily_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_csv_by_date(spark, with_date(decoded(spark, tables_dir)), uri)
 
 
-def line_quarantine(lines: DataFrame) -> DataFrame:
-    """Lines that do not fit the layout, with the first reason that applies."""
+def misfit() -> Column:
+    """Why a ``line`` does not fit the layout: the first reason that applies, or NULL."""
     line = F.col("line")
     parts = tel.fields(line)
     n = F.size(parts)
@@ -183,7 +183,7 @@ def line_quarantine(lines: DataFrame) -> DataFrame:
         lambda f: (f != F.lit("")) & ~f.rlike(tel.NUMBER_TEXT) & ~f.rlike(tel.NAN_TEXT),
     )
     no_key = (F.get(parts, 0) == F.lit("")) | (F.get(parts, 1) == F.lit(""))
-    reason = (
+    return (
         F.when(tel.is_blank(line), "blank")
         .when(line == F.lit(schemas.TELEMETRY_HEADER), "header")
         .when(n < 6, "short")
@@ -191,7 +191,11 @@ def line_quarantine(lines: DataFrame) -> DataFrame:
         .when(bad_number, "bad_number")
         .when(no_key, "no_key")
     )
-    return lines.select(*LINE_KEY, "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def line_quarantine(lines: DataFrame, keep: list[str] = LINE_KEY) -> DataFrame:
+    """Lines that do not fit the layout, with the first reason that applies."""
+    return lines.select(*keep, "line", misfit().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def telemetry_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,3 +205,57 @@ def telemetry_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     q = line_quarantine(read_table(spark, tables_dir, "telemetry_lines").select(*LINE_KEY, "line"))
     sinks.write_table(q, table)
     return spark.read.parquet(table)
+
+
+READING = ["event_time", "machineID", *schemas.TELEMETRY_SIGNALS]
+
+
+def load_history(lines: DataFrame, history: str, quarantine: str) -> None:
+    """Add landed lines to the history of readings, one folder per date, and lines that do not
+    fit the layout to the quarantine, each once.
+
+    Readings are compared by their values, so a file that is sent again, under whatever name,
+    adds nothing; only the dates that the lines touch are read.
+    """
+    sinks.append_missing(line_quarantine(lines, [*LINE_KEY, "landed_at"]), quarantine, LINE_KEY, "landed_at")
+    fitting = with_event_time(decode_lines(lines.where(misfit().isNull()), ["landed_at"])).withColumn("machineID", F.trim("machineID"))
+    readings = fitting.where(F.col("event_time").isNotNull() & (F.col("machineID") != ""))
+    once = readings.groupBy(*READING).agg(F.min("landed_at").alias("landed_at"))
+    sinks.append_missing(once.withColumn("date", times.event_date("event_time")), history, READING, "landed_at", partition="date")
+
+
+def read_history(spark: SparkSession, history: str) -> DataFrame:
+    """Each reading once, with its date and the time at which it first landed."""
+    return spark.read.parquet(history).groupBy(*READING, "date").agg(F.min("landed_at").alias("landed_at"))
+
+
+def telemetry_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean history of readings from all landed files."""
+    session.ensure_utc(spark)
+    work = session.job_dir(spark, "telemetry_history_load")
+    history = posixpath.join(work, "history")
+    load_history(session.spread(read_table(spark, tables_dir, "telemetry_lines")), history, posixpath.join(work, "quarantine"))
+    return read_history(spark, history)
+
+
+def outliers(readings: DataFrame, key: str, signals: list[str], deviations: float = 3) -> DataFrame:
+    """Values that lie more than so many standard deviations from the mean of their key's signal;
+    one row per reading and signal.
+
+    NULL and NaN are no values.  A signal that never changes has no outliers, whatever rounding
+    leaves of its deviation.  Readings of busy keys stay where they are.
+    """
+    value = {s: F.when(~F.isnan(s), F.col(s)) for s in signals}
+    usual = [F.struct(F.avg(v).alias("mean"), F.when(F.min(v) < F.max(v), F.stddev_samp(v)).alias("stddev")).alias(f"_usual_{s}") for s, v in value.items()]
+    known = keyed.look_up(readings, readings.groupBy(key).agg(F.count("*").alias("n"), *usual), key)
+    each = F.array(*[F.struct(F.lit(s).alias("signal"), v.alias("value"), F.col(f"_usual_{s}.mean").alias("mean"), F.col(f"_usual_{s}.stddev").alias("stddev"))
+                     for s, v in value.items()])
+    far = F.filter(each, lambda e: F.abs(e["value"] - e["mean"]) > deviations * e["stddev"])
+    others = [c for c in readings.columns if c not in signals]
+    return known.select(*others, F.inline(far)).withColumn("score", (F.col("value") - F.col("mean")) / F.col("stddev"))
+
+
+def telemetry_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that are abnormal for their own machine, over the whole clean history."""
+    history = telemetry_history_load(spark, tables_dir).select(*READING)
+    return outliers(history, "machineID", schemas.TELEMETRY_SIGNALS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace import schemas
 from millrace.functions import encode
-from millrace.plans import documents, sensors, telemetry
+from millrace.plans import documents, process, sensors, telemetry
 from millrace.sinks import batch as sinks
 
 
@@ -99,3 +99,15 @@ def test_sorted_reads_come_back_in_order(spark, sf01):
     by_machine = documents.documents_by_machine_time(spark, sf01).collect()
     keys = [((r.machine is not None), r.machine or "", r.timestamp) for r in by_machine]
     assert keys == sorted(keys)
+
+
+def test_screening_keeps_awkward_exports(spark, scratch):
+    """Values made up for the test: microseconds, line breaks, quotes, a measure without values."""
+    codes = ["007", "a\nb", 'q"t', "back\\slash", "c,d", "", None, " s "]
+    rows = [(dt.datetime(2024, 3, 5, 1, 2, 3, 4 + i), 250.5 + i, *[None] * 7, code) for i, code in enumerate(codes)]
+    columns = ", ".join(f"{m} double" for m in schemas.PROCESS_MEASURES)
+    df = spark.createDataFrame(rows, f"sample_time timestamp, {columns}, batch_code string")
+    sinks.write_csv(df, posixpath.join(scratch, "export"))
+    back = process.screen_process_file(spark, posixpath.join(scratch, "export"), posixpath.join(scratch, "summary"))
+    assert back.drop("in_range", "above_250").schema == df.schema
+    assert sorted((tuple(r)[:10] for r in back.collect()), key=str) == sorted(rows, key=str)

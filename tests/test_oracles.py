@@ -21,7 +21,7 @@ def test_job_matches_sql(spark, request, name, tables):
     compare(JOBS[name](spark, tables_dir), duck(tables_dir), sql.load(name))
 
 
-@pytest.mark.parametrize("name", ["shop_floor_sequence", "shop_floor_sequence_by_start", "aged_cumulative_sum"])
+@pytest.mark.parametrize("name", ["shop_floor_sequence", "shop_floor_sequence_by_start", "aged_cumulative_sum", "aged_cumulative_sum_by_quantity"])
 @pytest.mark.parametrize("tables", ["sf01", "odd"])
 def test_hot_order_path_matches_sql(spark, request, name, tables):
     """The long-running order of the tables forced through the segmented plan."""
@@ -29,7 +29,10 @@ def test_hot_order_path_matches_sql(spark, request, name, tables):
 
     tables_dir = request.getfixturevalue(tables)
     events = shop_floor.events(spark, tables_dir)
-    if name == "aged_cumulative_sum":
+    if name == "aged_cumulative_sum_by_quantity":
+        df = sequences.aged_cumulative_sum_ranked(shop_floor.filled(spark, tables_dir), hot_rows=20).select(
+            "_id", "ofId", "dateStart", "quantity", "aged_sum")
+    elif name == "aged_cumulative_sum":
         df = sequences.aged_cumulative_sum(shop_floor.filled(spark, tables_dir), hot_rows=20).select(
             "_id", "ofId", "dateStart", "quantity", "aged_sum")
     else:

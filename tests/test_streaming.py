@@ -11,11 +11,14 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from millrace import schemas
-from millrace.operators import profiles
+from millrace.operators import messages, profiles
+from millrace.plans import staged
 from millrace.sinks import stream as stream_sinks
 from millrace.sources import files
+from millrace.sources.messages import feed_line
 from millrace.sources.tables import stream_table
 from millrace.streaming import ingest, keyed, profile, runner, windows
 
@@ -204,3 +207,91 @@ def test_empty_newest_snapshot_is_read(spark, scratch):
     store(spark.range(3), 9)
     store(spark.range(0), 10)
     assert stream_sinks.latest_snapshot(spark, scratch).count() == 0
+
+
+def test_new_checkpoint_adds_to_a_table(spark, scratch):
+    """A query that starts over reads everything again and neither loses nor repeats a row."""
+    src, table = posixpath.join(scratch, "log"), posixpath.join(scratch, "readings")
+    land(src, "part-0.parquet", pa.Table.from_pylist(log_rows(0, 10), LOG_ARROW), 0)
+    for turn in range(2):
+        stream = spark.readStream.schema(schemas.MESSAGE_LOG).parquet(src)
+        runner.run_available(ingest.ingest_query(stream, table, posixpath.join(scratch, f"ck{turn}")))
+        land(src, "part-1.parquet", pa.Table.from_pylist(log_rows(5, 12), LOG_ARROW), 1)
+    assert sorted(r.offset for r in stream_sinks.read_batches(spark, table).collect()) == list(range(17))
+    for turn in range(2):
+        src = posixpath.join(scratch, f"snapshots{turn}")
+        land(src, "rows.parquet", pa.table({"id": list(range(3 + turn))}), 0)
+        if not turn:
+            land(src, "more.parquet", pa.table({"id": [9]}), 1)
+        stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(src)
+        store = stream_sinks.snapshot_batches(posixpath.join(scratch, "store"))
+        runner.run_available(runner.start(stream, posixpath.join(scratch, f"other{turn}"), foreach_batch=store))
+    assert stream_sinks.latest_snapshot(spark, posixpath.join(scratch, "store")).count() == 4
+
+
+def test_merged_batches_hold_every_row_once(spark, scratch, monkeypatch):
+    src, table, ck = (posixpath.join(scratch, p) for p in ("log", "readings", "ck"))
+    offsets = lambda: sorted(r.offset for r in stream_sinks.read_batches(spark, table).collect())
+
+    def ingest_more(part: int):
+        land(src, f"part-{part}.parquet", pa.Table.from_pylist(log_rows(4 * part, 6), LOG_ARROW), part)
+        stream = spark.readStream.schema(schemas.MESSAGE_LOG).option("maxFilesPerTrigger", 1).parquet(src)
+        runner.run_available(ingest.ingest_query(stream, table, ck))
+
+    for part in range(3):
+        ingest_more(part)
+    reader = stream_sinks.read_batches(spark, table)
+    # A merge that breaks off before its list of folders is written changes nothing.
+    with monkeypatch.context() as broken:
+        broken.setattr(type(spark), "createDataFrame", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stream_sinks.merge_small_batches(spark, table)
+    assert offsets() == list(range(14))
+    assert stream_sinks.merge_small_batches(spark, table) == 3 and len(stream_sinks.stored_folders(spark, table)) == 1
+    assert offsets() == list(range(14)) and reader.count() == 14
+    assert stream_sinks.merge_small_batches(spark, table) == 0
+    ingest_more(3)
+    assert offsets() == list(range(18))
+    assert stream_sinks.merge_small_batches(spark, table) == 2 and offsets() == list(range(18))
+
+
+def test_text_feed_over_restarts(spark, scratch):
+    """Payload lines made up for the test, with line breaks, tabs and percent signs."""
+    payloads = ['{"ts": "2024-03-05 10:00:00", "machine_name": "a%0Ab",\n "temp": 1.5}', '{"machine_name": "t\\tb",\r\n"humd": 2, "pres": "NaN"}',
+                "", "100% no JSON", '{"machine_name": "broken\nname", "temp": 3}', '{"temp": Infinity, "humd": "-INF", "pres": 1e2}']
+    folder, table, ck = (posixpath.join(scratch, p) for p in ("landed", "readings", "ck"))
+    rows = spark.createDataFrame([("feed", 0, i, p) for i, p in enumerate(payloads)], "topic string, partition int, offset long, value string")
+    for some in (rows.where("offset > 2"), rows.where("offset < 4"), rows.where("offset = 5")):
+        line = feed_line(F.col("value"), F.col("topic"), F.col("partition"), F.col("offset"))
+        some.select(line.alias("value")).write.mode("append").text(folder)
+        stored = staged.ingest_text_feed(spark, folder, table, ck)
+    found = {r.offset: (r.machine, r.temperature, r.humidity, str(r.pression)) for r in stored.collect()}
+    assert stored.count() == 6 and found == {0: ("a%0Ab", 1.5, None, "None"), 1: ("t\tb", None, 2.0, "nan"), 2: (None, None, None, "None"),
+                                             3: (None, None, None, "None"), 4: (None, None, None, "None"), 5: (None, None, None, "100.0")}
+    assert sorted(map(str, stored.collect())) == sorted(map(str, staged.decode_text_feed(spark, folder).dropDuplicates().collect()))
+
+
+def test_csv_payloads_over_a_restart(spark, scratch):
+    """CSV payloads made up for the test: quotes, separators, line breaks, odd numbers."""
+    sent = ['2024-03-05 10:00:00,m1,1.5', '2024-03-05T10:00:00.5,"a, ""b""\r\nc", 2e1 ', "", ",,", 'x," m ",NaN', "2024-03-05 10:00:00,m2,1e999", "2024-03-05 10:00:00,m3,1.2.3", "2024-03-05 10:00:00"]
+    folder, table, ck = (posixpath.join(scratch, p) for p in ("log", "readings", "ck"))
+    base = log_rows(0, len(sent))
+    rows = [r | {"value": text.encode(), "partition": 0} for r, text in zip(base, sent)]
+    for part, some in enumerate((rows[:5], rows[3:])):
+        land(folder, f"part-{part}.parquet", pa.Table.from_pylist(some, LOG_ARROW), part)
+        stored = staged.ingest_csv_payloads(spark, spark.readStream.schema(schemas.MESSAGE_LOG).parquet(folder), table, ck)
+    found = [(r.timestamp and r.timestamp.second, r.machine, str(r.temperature)) for r in stored.orderBy("offset").collect()]
+    assert found == [(0, "m1", "1.5"), (0, 'a, "b"\r\nc', "20.0"), (None, None, "None"), (None, None, "None"), (None, " m ", "nan"),
+                     (0, "m2", "None"), (0, "m3", "None"), (0, None, "None")]
+
+
+def test_infinite_measures_are_no_readings(spark):
+    """Payloads made up for the test."""
+    base = log_rows(0, 4)
+    for row, temp in zip(base, ("Infinity", '"-INF"', "-Infinity", "2.5")):
+        row["value"] = f'{{"ts": "2024-03-05 10:00:00", "machine_name": "m", "temp": {temp}}}'.encode()
+    log = spark.createDataFrame([tuple(r.values()) for r in base], schemas.MESSAGE_LOG)
+    assert [r.temperature for r in messages.flatten_reading(log, "topic-machine1").orderBy("offset").collect()] == [None, None, None, 2.5]
+    assert windows.tumbling_avg(messages.flatten_reading(log, "topic-machine1")).first().avg_temperature == 2.5
+    assert messages.quality_report(log).first().null_measure == 3
+    assert messages.quarantine_reason(messages.record_checks(log)).count() == 3
