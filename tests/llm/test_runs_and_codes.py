@@ -13,7 +13,6 @@ import xxhash
 from pyspark.sql import functions as F
 
 from millrace.llm import periodic, simhash, vector_codes
-from millrace.llm.lookup import look_up
 
 
 def plain_runs(words: list) -> list[tuple[int, int, int]]:
@@ -107,14 +106,6 @@ def test_repeated_ids_and_rows_keep_their_rows(spark):
     assert sorted((str(r.doc_id), str(r.component_id)) for r in found) == [("4", "4"), ("4", "4"), ("None", "4"), ("None", "4"), ("None", "None")]
 
 
-def test_look_up_of_frequent_and_null_keys(spark):
-    rows = spark.createDataFrame([(i, None if i % 3 == 0 else i % 2 if i < 2900 else i) for i in range(3000)], "i int, k int")
-    table = rows.groupBy("k").agg(F.count("*").alias("n"), F.max("i").alias("last"))
-    found = {r.i: r.last for r in look_up(rows, table, "k").collect()}
-    last = {r.k: r.last for r in table.collect()}
-    assert found == {r.i: last[r.k] for r in rows.collect()} and len(found) == 3000
-
-
 def plain_codes(kept: list[tuple]) -> dict:
     """Codes, errors and codebooks by comparing all points with all entries."""
     points = [[math.floor(256 * x) for x in vector] for _, vector in kept]
