@@ -12,9 +12,9 @@ at least 0.8; the result is each document's connected component.
     shingle per class, and pairs within a class are indexed, so linked nodes still share an
     entry.
 4.  Entries are verified against full sets.  A few entries of every set, then all that
-    still hold several components, try their members against one of them, which joins large
-    groups of copies in linear work; then all members that are still in different components
-    are compared.
+    still hold several components, try their members against the one with the least of its
+    own, which joins large groups of copies in linear work.  Then all members that are still in
+    different components and that share enough with others to reach the threshold are compared.
 
 Defined cases: null and empty texts, and texts without words, link with nothing; repeated
 rows are copies; an empty table gives an empty result; other columns are ignored.  Rows are
@@ -163,7 +163,7 @@ def _sendable(ids: DataFrame) -> DataFrame:
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def _entries(sizes: pd.Series, shared: pd.Series) -> pd.Series:
     """Index entries of a set of ``n`` shingles, given those with a second holder as
-    structs of holders and hash, from rare to frequent."""
+    structs of holders and hash, from rare to frequent.  Entries of frequent ones are odd."""
     def entries(n: int, rows) -> np.ndarray:
         table = np.array([(r["held"], r["hash"]) for r in rows], np.int64).reshape(-1, 2)
         spare = n // 5 + 1 - (n - len(table))
@@ -184,18 +184,20 @@ def _entries(sizes: pd.Series, shared: pd.Series) -> pd.Series:
                             break
                         a, b = some[:-ahead][same], some[ahead:][same]
                         found.append(((np.minimum(a, b) * np.uint64(3) ^ np.maximum(a, b)) * np.uint64(2 * level + 1)).view(np.int64))
-        return np.unique(np.concatenate(found))
+        return np.unique(np.concatenate([found[0] & ~1, *(classes | 1 for classes in found[1:])]))
 
     return pd.Series([entries(n, rows) for n, rows in zip(sizes, shared)], dtype=object)
 
 
 def index(full: DataFrame) -> DataFrame:
-    """``id``, size ``n`` and index ``entries`` of each set: linked sets have an entry in common."""
+    """``id``, size ``n``, the numbers of shingles that are ``held`` by others too and that are
+    ``frequent``, and index ``entries`` of each set: linked sets have an entry in common."""
     rows = full.select("id", F.explode("shingles").alias("hash"))
     held = rows.groupBy("hash").agg(F.count("*").alias("held")).where("held > 1")
     shared = rows.join(held, "hash").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("held", "hash"))).alias("shared"))
     sized = full.select("id", F.size("shingles").alias("n")).join(shared, "id")
-    return sized.select("id", "n", _entries("n", "shared").alias("entries"))
+    return sized.select("id", "n", F.size("shared").alias("held"), F.size(F.filter("shared", lambda s: s["held"] > FREQUENT)).alias("frequent"),
+                        _entries("n", "shared").alias("entries"))
 
 
 def _linked(pairs: DataFrame, full: DataFrame) -> DataFrame:
@@ -206,8 +208,18 @@ def _linked(pairs: DataFrame, full: DataFrame) -> DataFrame:
     return checked.where(100 * both >= 80 * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
-def _sizes_fit(a: Column, b: Column) -> Column:
-    return 5 * F.least(a, b) >= 4 * F.greatest(a, b)
+def _can_link(a: Column, b: Column) -> Column:
+    """Whether two sets of an ``entry``, given as structs, could reach the threshold.
+
+    What they share is at most what others hold of either.  Sets in an entry of frequent
+    shingles have all their rare ones indexed, so a pair that shares one of those meets there;
+    here, only frequent ones count.
+    """
+    return 9 * F.least(_shareable(a), _shareable(b)) >= 4 * (a["n"] + b["n"])
+
+
+def _shareable(s: Column) -> Column:
+    return F.when(F.col("entry") % 2 == 0, s["held"]).otherwise(s["frequent"])
 
 
 def _picked(turn: int, picks: int) -> Column:
@@ -218,13 +230,13 @@ def _picked(turn: int, picks: int) -> Column:
 
 def links(full: DataFrame) -> DataFrame:
     """``id`` and ``component`` of all sets that link with another."""
-    sets_indexed = index(full).checkpoint()
+    sets_indexed = index(full).select("entries", F.struct("id", "n", "held", "frequent").alias("set")).checkpoint()
     found = None
 
     def place(rows: DataFrame) -> DataFrame:
         if found is None:
-            return rows.withColumn("component", F.col("id"))
-        return rows.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+            return rows.withColumn("component", F.col("set.id"))
+        return rows.join(found, F.col("set.id") == found["id"], "left").withColumn("component", F.coalesce("component", "set.id")).drop("id")
 
     def merge(pairs: DataFrame) -> None:
         nonlocal found
@@ -233,30 +245,33 @@ def links(full: DataFrame) -> DataFrame:
         found = found.checkpoint()
 
     def try_hubs(rows: DataFrame, turn: int) -> None:
-        """Compare the members of each entry with one of them."""
+        """Compare the members of each entry with the one that has the least of its own, which
+        is most often what the others were copied from."""
+        own = 1 - F.col("set.held") / F.col("set.n")
         hubs = rows.groupBy("entry").agg(
-            F.min(F.struct(F.xxhash64(F.lit(turn), "id"), "id", "n", "component")).alias("hub"),
+            F.min(F.struct(own.alias("own"), F.xxhash64(F.lit(turn), "set.id"), "set", "component")).alias("hub"),
             F.min("component").alias("low"), F.max("component").alias("high"),
-        ).where("low < high")
-        pairs = rows.join(hubs, "entry").where(F.col("component") != F.col("hub.component")).where(_sizes_fit(F.col("n"), F.col("hub.n")))
-        merge(pairs.select(F.col("id").alias("a"), F.col("hub.id").alias("b")))
+        ).where("low < high").select("entry", F.col("hub.set").alias("hub"), F.col("hub.component").alias("hub_component"))
+        pairs = rows.join(hubs, "entry").where(F.col("component") != F.col("hub_component")).where(_can_link(F.col("set"), F.col("hub")))
+        merge(pairs.select(F.col("set.id").alias("a"), F.col("hub.id").alias("b")))
 
     for turn, picks in enumerate(PICKS):
-        try_hubs(place(sets_indexed.select("id", "n", F.explode(_picked(turn, picks)).alias("entry"))), turn)
+        try_hubs(place(sets_indexed.select("set", F.explode(_picked(turn, picks)).alias("entry"))), turn)
 
     # Only entries that join several groups are ever stored singly.
-    entries = place(sets_indexed).select("id", "n", "component", F.explode("entries").alias("entry"))
+    entries = place(sets_indexed).select("set", "component", F.explode("entries").alias("entry"))
     torn = entries.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("entry").checkpoint()
     entries = entries.join(_sendable(torn), "entry", "left_semi").checkpoint()
     try_hubs(entries, len(PICKS))
 
     entries = place(entries.drop("component")).checkpoint()
-    groups = entries.groupBy("entry", "component").count().groupBy("entry").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    groups = entries.groupBy("entry", "component").agg(F.count("*").alias("count"), F.min("set.n").alias("least")).groupBy("entry").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("groups"), F.min("least").alias("least")).where("groups > 1")
     # Members of an entry's largest group are compared with the others only, so its size counts once.
-    others = entries.join(groups, "entry").where("component != largest").select("entry", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
-    pairs = others.join(entries.withColumnRenamed("id", "b"), "entry").where("component != component_a")
-    merge(pairs.where(_sizes_fit(F.col("n"), F.col("n_a"))).select("a", "b"))
+    # One that shares too little for the smallest partner has none.
+    others = entries.join(groups, "entry").where("component != largest").where(9 * _shareable(F.col("set")) >= 4 * (F.col("set.n") + F.col("least"))).select("entry", F.col("set").alias("other"), F.col("component").alias("other_component"))
+    pairs = others.join(entries, "entry").where("component != other_component").where(_can_link(F.col("set"), F.col("other")))
+    merge(pairs.select(F.col("set.id").alias("a"), F.col("other.id").alias("b")))
     return found
 
 

@@ -68,6 +68,29 @@ def test_similar_groups_equal_all_pairs(docs, texts, nothing):
     assert jaccard.similar_groups(nothing).count() == 0
 
 
+def test_common_passages_and_many_edits_equal_all_pairs(spark):
+    """One passage in many unlike texts, and copies of one text with few to many edits, some of them
+    shared, of which many are alike to few others only."""
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("abdeilnorst") for _ in range(5))
+    passage, base, edits = [word() for _ in range(60)], [word() for _ in range(130)], [[word(), word()] for _ in range(12)]
+    texts = {i: " ".join([*(word() for _ in range(rng.randint(0, 25))), *passage, *(word() for _ in range(rng.randint(0, 6)))]) for i in range(80)}
+    for i in range(80, 260):
+        copy = list(base)
+        for _ in range(rng.randint(0, 7)):
+            at = rng.randrange(0, 120, 10)
+            copy[at:at + 2] = edits[at // 10] if rng.random() < 0.6 else [word(), word()]
+        texts[i] = " ".join(copy)
+    sets = {k: shingles(v) for k, v in texts.items()}
+    group = {k: k for k in sets}
+    for a, b in combinations(sorted(sets), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = {k: low if g == high else g for k, g in group.items()}
+    found = jaccard.similar_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == group and 20 < len(set(group.values())) < 240
+
+
 def test_unlike_texts_with_one_id_are_kept(spark):
     text = lambda start: " ".join(f"w{i}" for i in range(start, start + 40))
     rows = [(None, text(0)), (None, text(100)), (5, text(200)), (5, text(300)), (5, text(300)), (7, text(100) + " "), (8, text(300) + " more"), (None, None)]
