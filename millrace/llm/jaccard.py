@@ -44,6 +44,8 @@ FREQUENT = 32
 PICKS = (2, 6, 12)
 #: Shingles that one task looks through for those without a second holder.
 RANGE_SHINGLES = 2_000_000
+#: 64-bit words of a set's sketch.  It tells sets of up to some thousand shingles apart.
+SKETCH_WORDS = 16
 #: Ids that are broadcast to pick documents; more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 4_000_000
 
@@ -143,16 +145,24 @@ def _holders(hashes: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes[first], np.where(low == high, low, 0)
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit for every value that the low bits of a set's shingles take."""
+    bits = np.zeros(SKETCH_WORDS * 64, np.uint8)
+    bits[shingles & np.uint64(len(bits) - 1)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and all ``shingles`` of the rows named."""
+    """``id``, all ``shingles`` and the ``sketch`` of the rows named."""
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found in _slices(batches):
             offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
             values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([rows["id"], values], ["id", "shingles"])
+            sketches = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate([_sketch(s) for s in found])), SKETCH_WORDS).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([rows["id"], values, sketches], ["id", "shingles", "sketch"])
 
     named = docs.select(_row().alias("id"), "text").join(_sendable(ids), "id", "left_semi")
-    return named.mapInArrow(hashes, "id long, shingles array<long>")
+    return named.mapInArrow(hashes, "id long, shingles array<long>, sketch array<long>")
 
 
 def _sendable(ids: DataFrame) -> DataFrame:
@@ -190,13 +200,13 @@ def _entries(sizes: pd.Series, shared: pd.Series) -> pd.Series:
 
 
 def index(full: DataFrame) -> DataFrame:
-    """``id``, size ``n``, the numbers of shingles that are ``held`` by others too and that are
+    """``id``, size ``n``, ``sketch``, the numbers of shingles that are ``held`` by others too and that are
     ``frequent``, and index ``entries`` of each set: linked sets have an entry in common."""
     rows = full.select("id", F.explode("shingles").alias("hash"))
     held = rows.groupBy("hash").agg(F.count("*").alias("held")).where("held > 1")
     shared = rows.join(held, "hash").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("held", "hash"))).alias("shared"))
-    sized = full.select("id", F.size("shingles").alias("n")).join(shared, "id")
-    return sized.select("id", "n", F.size("shared").alias("held"), F.size(F.filter("shared", lambda s: s["held"] > FREQUENT)).alias("frequent"),
+    sized = full.select("id", "sketch", F.size("shingles").alias("n")).join(shared, "id")
+    return sized.select("id", "n", "sketch", F.size("shared").alias("held"), F.size(F.filter("shared", lambda s: s["held"] > FREQUENT)).alias("frequent"),
                         _entries("n", "shared").alias("entries"))
 
 
@@ -211,11 +221,14 @@ def _linked(pairs: DataFrame, full: DataFrame) -> DataFrame:
 def _can_link(a: Column, b: Column) -> Column:
     """Whether two sets of an ``entry``, given as structs, could reach the threshold.
 
-    What they share is at most what others hold of either.  Sets in an entry of frequent
+    What they share is at most what others hold of either, and lacks at least one shingle for
+    every bit that only one of their sketches has.  Sets in an entry of frequent
     shingles have all their rare ones indexed, so a pair that shares one of those meets there;
     here, only frequent ones count.
     """
-    return 9 * F.least(_shareable(a), _shareable(b)) >= 4 * (a["n"] + b["n"])
+    alone = lambda x, y: sum(F.bit_count(x["sketch"][i].bitwiseAND(F.bitwise_not(y["sketch"][i]))) for i in range(SKETCH_WORDS))
+    enough = lambda shared: 9 * shared >= 4 * (a["n"] + b["n"])
+    return enough(F.least(_shareable(a), _shareable(b))) & enough(a["n"] - alone(a, b)) & enough(b["n"] - alone(b, a))
 
 
 def _shareable(s: Column) -> Column:
@@ -230,7 +243,7 @@ def _picked(turn: int, picks: int) -> Column:
 
 def links(full: DataFrame) -> DataFrame:
     """``id`` and ``component`` of all sets that link with another."""
-    sets_indexed = index(full).select("entries", F.struct("id", "n", "held", "frequent").alias("set")).checkpoint()
+    sets_indexed = index(full).select("entries", F.struct("id", "n", "held", "frequent", "sketch").alias("set")).checkpoint()
     found = None
 
     def place(rows: DataFrame) -> DataFrame:
