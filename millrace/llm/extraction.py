@@ -32,7 +32,8 @@ MANY_STOP_WORDS, SOME_STOP_WORDS, MANY_LINKS = 0.30, 0.15, 0.33
 
 SENTENCE_ENDS = tuple(".!?…。！？؟।")
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*)>""", re.DOTALL)
+#: A tag whose quotes do not match ends at the next ">", one that is cut off at the end of the page.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+(?=>)|[^>]*+)(?:>|\Z)""", re.DOTALL)
 UNREAD = {name: re.compile(rf"</{name}\b", re.IGNORECASE) for name in
           ("script", "style", "title", "textarea", "noscript", "iframe", "template", "svg", "select", "object")}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -56,15 +57,20 @@ IN, OUT, OPEN = 1, 0, None
 DOUBT = 2
 
 
-def _label(name: str, attributes: str, around: int | None) -> int | None:
-    """What an element says about its text, given what the element around it says."""
+def _label(name: str, attributes: str, around: int | None, in_sentence: bool = False) -> int | None:
+    """What an element says about its text, given what the element around it says.
+
+    Classes of the whole page speak of its layout, and those within a sentence of its words.
+    """
+    if name in ("html", "body"):
+        return around
     if around == OUT or name in FURNITURE or (name == "header" and around is OPEN):
         return OUT
     doubt = False
     if attributes:
         for key, value in ATTRIBUTE.findall(attributes):
             key, value = key.lower(), value.strip("\"'")
-            if key in ("class", "id", "role") and FURNITURE_NAME.search(value) and not (key == "id" and name in HEADINGS):
+            if key in ("class", "id", "role") and not in_sentence and FURNITURE_NAME.search(value) and not (key == "id" and name in HEADINGS):
                 if around is OPEN or name == "a" or (name != "section" and FOREIGN_NAME.search(value)):
                     return OUT
                 doubt = name not in INLINE
@@ -117,7 +123,7 @@ def blocks(page: str) -> list[tuple[str, int, int | None]]:
         if name == "a":
             links = 0 if ends else 1
         if name in INLINE:
-            label = OPEN if ends or name in VOID else _label(name, tag[3], stack[-1][1])
+            label = OPEN if ends or name in VOID else _label(name, tag[3], stack[-1][1], any(map(str.strip, parts)))
             if name == "br":
                 parts.append(" ")
             if ends and stack[-1][0] == name:

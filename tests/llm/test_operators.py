@@ -7,6 +7,7 @@ import gzip
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
@@ -176,6 +177,17 @@ def test_page_text():
     assert extraction.main_text(None) == extraction.main_text("") == ""
 
 
+def test_pages_with_broken_tags_and_telling_classes():
+    start = time.perf_counter()
+    assert extraction.main_text("<article><p>Whole text.</p><a " + "\"\" ''" * 1000) == "Whole text."
+    assert time.perf_counter() - start < 1
+    assert extraction.main_text("<article><p title=\"open>It goes on.</p><p>To the end.</p></article>") == "It goes on.\nTo the end."
+    prose = "The cat and the dog are in the house and it is not for the birds that have come to see it. " * 3
+    for body in ("search-page has-sidebar", "page menu"):
+        assert extraction.main_text(f"<body class='{body}'><article><p>{prose}</p></article></body>") == prose.strip()
+    assert extraction.main_text("<article><p>See the <a class='related'>second essay</a> for more.</p></article>") == "See the second essay for more."
+
+
 def test_licenses_by_digest(spark, nothing):
     mit = (licenses.TEXTS / "MIT.txt").read_text()
     rows = [(1, "Copyright (c) 2020 Somebody\n\n" + mit.upper().replace(",", "")), (2, "Some text\nReleased under the MIT Licence"), (3, None)]
