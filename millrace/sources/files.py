@@ -44,14 +44,15 @@ def read_round_trip(spark: SparkSession, path: str, schema=None, header: bool =
     return found.withColumns(texts)
 
 
-def csv_infer(spark: SparkSession, path: str, known: dict[str, str] | None = None) -> DataFrame:
+def csv_infer(spark: SparkSession, path: str, known: dict[str, str] | None = None, text: tuple[str, ...] = ()) -> DataFrame:
     """CSV with a header row; column types inferred from the data (one extra pass).
 
-    Columns in ``known`` (name to type) have that type whatever they hold: codes keep leading
-    zeros, and a measure without any value is still a number.  Quoted fields may hold line
+    Columns in ``known`` (name to type) have that type whatever they hold, and those in ``text``
+    stay text: codes keep leading zeros, and a measure without any value is still a number.  Quoted fields may hold line
     breaks, so a file is read by one task.
     """
     found = read_round_trip(spark, path, multiLine="true")
+    known = {**(known or {}), **dict.fromkeys(text, "string")}
     if not known:
         return found
     schema = T.StructType([T.StructField(f.name, T.StringType() if known.get(f.name) == "string" else f.dataType) for f in found.schema])
