@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import math
 import os
 import random
 import re
@@ -16,7 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import chat, extraction, fingerprints, jaccard, language, licenses, mixing, packing, quality, secret_scan
+from millrace.llm import chat, extraction, fingerprints, jaccard, language, licenses, mixing, packing, quality, secret_scan, topics
 
 SCHEMA = "doc_id long, text string, size long, component string, n_words string"
 
@@ -260,3 +261,25 @@ def test_packing_holds_every_id_once(docs, texts, nothing):
     sizes = pieces.groupby("sequence_id")["length"].sum()
     assert (sizes == 256).sum() >= len(sizes) - 1 and set(pieces["doc_id"]) == set(texts)
     assert packing.pack(nothing, definition, end_id=1).count() == 0
+
+
+def test_shards_of_bounded_size_follow_content():
+    assert packing.deal({5: 4, 1: 3, 2: 3, 9: 25, 11: 2}, 10) == [(1, 0, 1), (2, 0, 1), (5, 0, 1), (9, 1, 3), (11, 4, 1)]
+    rng = np.random.default_rng(1)
+    # Four subjects with 200 words each, and 50 words that all documents use.
+    subject = rng.integers(0, 4, 800)
+    texts = [np.concatenate([rng.integers(0, 50, 60), 50 + 200 * s + rng.integers(0, 200, 60)]) for s in subject]
+    learnt = topics.Topics([np.unique(text) for text in texts[:400]], 1000)
+    cells = learnt.cells(texts) // topics.MARKS
+    assert all(np.bincount(subject[cells == c]).max() > 0.9 * (cells == c).sum() for c in np.unique(cells))
+    copies = learnt.cells([texts[0], texts[1], texts[0]])
+    assert copies[0] == copies[2] and len(topics.Topics([], 10).cells([np.array([1])])) == 1
+    # All terms of the seed count, so the scores are those of a plain BM25 sum.
+    index, docs = packing.Index(texts[:80]), texts[:80]
+    mean = sum(map(len, docs)) / len(docs)
+    for other in range(80):
+        score = 0.0
+        for term in set(docs[3].tolist()):
+            held, count = sum(term in doc for doc in docs), int((docs[other] == term).sum())
+            score += max(0.0, math.log((80 - held + 0.5) / (held + 0.5))) * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(docs[other]) / mean))
+        assert math.isclose(index.scores(3)[other], score, abs_tol=1e-9)
