@@ -2,11 +2,11 @@
 
 Three patterns are searched in a text as it stands.  Then a worklist unwraps what is
 encoded: percent and backslash escapes are decoded line by line, base64 runs are decoded,
-each alone and, where they go on in the next lines, joined; and compressed content is
-inflated piece by piece.  Bytes that are no text are replaced, so they hide nothing.  Every layer found is searched and unwrapped again
+each alone and, where they go on in the next lines, joined, also from behind a path or a
+hyphen that looks like a part of them; and compressed content is inflated piece by piece.  Bytes that are no text are replaced, so they hide nothing.  Every layer found is searched and unwrapped again
 until nothing new turns up; a layer seen before at its place is not entered twice.  Each character of a
 layer remembers the part of the document it came from, so every find has a place there;
-behind base64 that is the whole run.
+behind base64 that is the whole run from where it was decoded.
 
 Defined cases: null and empty texts hold nothing; finds are in order of start, then kind,
 then end; repeated rows are scanned alike; other columns are left alone.
@@ -35,6 +35,10 @@ ESCAPE_HINT = re.compile(r"%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: The next line of a wrapped base64 run, perhaps indented or quoted.
 NEXT_LINE = re.compile(r"[ \t]?\r?\n[ \t>]*([A-Za-z0-9+/_-]+={0,2})")
+#: Separators in paths and names, which are base64 characters too.
+SEPARATOR = re.compile(r"[/_-]")
+#: How base64 of a gzip or zlib stream begins.
+PACKED = ("H4sI", "eAE", "eF4", "eJw", "eNo")
 #: Bytes that are inflated at a time, which bounds a worker's memory.
 PIECE = 1 << 20
 #: Where inflated content can be cut: after bytes that are in no pattern or encoding, and
@@ -114,8 +118,24 @@ def _decode(run: str) -> Iterator[str]:
     yield held.decode("utf-8", "replace")
 
 
-def _runs(text: str) -> Iterator[tuple[str, int, int]]:
-    """Base64 runs with their start and end: each alone, and wrapped ones joined.
+def _starts(run: str, end: int) -> set[int]:
+    """Where to decode a run from: its start, and behind separators before ``end``.
+
+    Four characters hold three bytes, so starts that are a multiple of four apart show the
+    same text and the first one is enough; a compressed stream needs its exact start.
+    """
+    first = {0: 0}
+    exact = set()
+    for m in SEPARATOR.finditer(run, 0, max(0, min(end, len(run) - 16))):
+        first.setdefault(m.end() % 4, m.end())
+        if run.startswith(PACKED, m.end()):
+            exact.add(m.end())
+    return exact.union(first.values())
+
+
+def _runs(text: str) -> Iterator[tuple[str, int, int, int]]:
+    """Base64 runs with their start, end and the length of their first line: each alone, and
+    wrapped ones joined.
 
     A wrapped run's lines are equally long but for the last, and perhaps the first, which can
     begin within a line.  A word at the end of the line before looks like such a first
@@ -123,7 +143,7 @@ def _runs(text: str) -> Iterator[tuple[str, int, int]]:
     """
     joined = 0
     for m in BASE64.finditer(text):
-        yield m[0], *m.span()
+        yield m[0], *m.span(), len(m[0])
         if m.start() < joined:
             continue
         lines = [(m[0], *m.span())]
@@ -138,7 +158,7 @@ def _runs(text: str) -> Iterator[tuple[str, int, int]]:
                 first = i
         for a, b in sorted(groups):
             if b - a > 1:
-                yield "".join(line[0] for line in lines[a:b]), lines[a][1], lines[b - 1][2]
+                yield "".join(line[0] for line in lines[a:b]), lines[a][1], lines[b - 1][2], len(lines[a][0])
 
 
 def _layers(text: str, place: Callable[[int, int], tuple[int, int]]) -> Iterator[tuple[str, Callable[[int, int], tuple[int, int]]]]:
@@ -159,11 +179,12 @@ def _layers(text: str, place: Callable[[int, int], tuple[int, int]]) -> Iterator
                 origin += [place(at + i, at + i + 1) for i in range(last, len(line))]
                 yield "".join(out), lambda a, b, origin=origin: (origin[a][0], origin[b - 1][1])
             at += len(line) + 1
-    for run, start, end in _runs(text):
-        whole = place(start, end)
-        for plain in _decode(run):
-            if plain:
-                yield plain, lambda a, b, whole=whole: whole
+    for run, start, end, line in _runs(text):
+        for skipped in sorted(_starts(run, line)):
+            whole = place(start + skipped, end)
+            for plain in _decode(run[skipped:]):
+                if plain:
+                    yield plain, lambda a, b, whole=whole: whole
 
 
 def scan(text: str | None) -> list[tuple[str, int, int, bool]]:

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import time
+import zlib
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
@@ -169,6 +170,20 @@ def test_secrets_in_wrapped_base64():
                 assert "[secret]" in redacted and wrapped not in redacted and not secret_scan.scan(redacted)
 
 
+def test_secrets_behind_paths_and_names():
+    # Credentials made up for the test.
+    for secret in (b"password: hunter2hunter2", gzip.compress(b"password: hunter2hunter2"), zlib.compress(b"password: hunter2hunter2")):
+        code = base64.b64encode(secret).decode()
+        for before in ("https://h.example/path/", "https://h.example/a/bc/def/", "data-", "my_key_", "/", "x-y/"):
+            text = f"see {before}{code} there"
+            [(kind, start, end, encoded)] = secret_scan.scan(text)
+            assert kind == "assign" and encoded and text[start:end].endswith(code) and start >= 4
+            assert not secret_scan.scan(secret_scan.redact(text))
+        wrapped = f"data-{code[:20]}\n{code[20:]}"
+        assert len(code) > 40 or secret_scan.scan(wrapped) == [("assign", 5, len(wrapped), True)]
+    assert secret_scan.scan("see https://h.example/some/long/path/to-a_page/with/many-parts") == []
+
+
 def test_page_text():
     page = ("<title>t</title><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use it</div><article><h1>Head</h1><p>One &amp; <b>two</b>"
             "<p>Short.<script>x='</p>'</script><div id=comments><p>me too</div></article><footer>(c)</footer>")
