@@ -107,7 +107,7 @@ def message_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: records, repeats and the payload defects that decoding finds."""
-    return msg_ops.quality_report(log(spark, tables_dir), LATE_SECONDS)
+    return msg_ops.quality_report(session.spread(log(spark, tables_dir)), LATE_SECONDS)
 
 
 def machine_measure_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ def malformed_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
     """Sensor records whose payload cannot give a usable reading, set aside in their
     own table with the reason."""
     table = posixpath.join(session.job_dir(spark, "malformed_message_quarantine"), "quarantine")
-    records = msg_sources.select_topics(log(spark, tables_dir), pattern=schemas.SENSOR_TOPIC_PATTERN)
+    records = msg_sources.select_topics(session.spread(log(spark, tables_dir)), pattern=schemas.SENSOR_TOPIC_PATTERN)
     refused = msg_ops.quarantine_reason(msg_ops.record_checks(records, LATE_SECONDS))
     sinks.write_table(msg_sources.distinct_records(refused), table)
     return spark.read.parquet(table)
