@@ -45,16 +45,18 @@ def ingest_csv_payloads(spark: SparkSession, messages: DataFrame, table: str, ch
     return stream_sinks.read_batches(spark, table)
 
 
-# Landed telemetry files are small (hundreds of lines), so a trigger takes many of
-# them; per-trigger overhead (state commit, snapshot write) then stays a small share.
-PROFILE_FILES_PER_TRIGGER = 128
+# Landed telemetry files are small (hundreds of lines), and every trigger commits the state
+# of all machines and writes their whole profile.  Triggers sized by what they read keep
+# that a small share, however many files have landed.
+PROFILE_BYTES_PER_TRIGGER = 128 << 20
 
 
 def telemetry_profile_stream(spark: SparkSession, landed_dir: str, work_dir: str | None = None,
-                             max_files_per_trigger: int = PROFILE_FILES_PER_TRIGGER) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the per-machine profile current over a folder of landed telemetry CSV files.
 
-    Files are read oldest first, ``max_files_per_trigger`` per micro-batch, each once;
+    Files are read oldest first, each once, ``max_files_per_trigger`` per micro-batch or, if
+    that is not given, about ``PROFILE_BYTES_PER_TRIGGER`` bytes;
     every trigger appends the whole profile tagged with its ``batch_id``; the
     checkpoint lets a restart resume without re-reading files.  Returns the latest
     snapshot.
@@ -62,7 +64,8 @@ def telemetry_profile_stream(spark: SparkSession, landed_dir: str, work_dir: str
     session.ensure_utc(spark)
     work = work_dir or session.job_dir(spark, "telemetry_stream_profile")
     snapshots, checkpoint = posixpath.join(work, "snapshots"), posixpath.join(work, "checkpoint")
-    lines = files.telemetry_stream(spark, landed_dir, max_files_per_trigger=max_files_per_trigger)
+    lines = files.telemetry_stream(spark, landed_dir, max_files_per_trigger=max_files_per_trigger,
+                                   max_bytes_per_trigger=None if max_files_per_trigger else PROFILE_BYTES_PER_TRIGGER)
     runner.run_available(profile.snapshot_query(lines, snapshots, checkpoint))
     return stream_sinks.latest_snapshot(spark, snapshots)
 

@@ -66,22 +66,26 @@ def csv_with_schema(spark: SparkSession, path: str, schema, header: bool = True,
 
 
 def csv_stream(spark: SparkSession, folder: str, schema, header: bool = False,
-               max_files_per_trigger: int | None = None, **options) -> DataFrame:
+               max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None, **options) -> DataFrame:
     """Watch a folder for new CSV files under a fixed schema.
 
     Files are taken oldest first (by modification time); each file is read once, and
-    a checkpointed query remembers which files it has seen.
+    a checkpointed query remembers which files it has seen.  A trigger takes a number of
+    files or, at about, of bytes; Spark allows only one of the two limits.
     """
     reader = spark.readStream.schema(schema).options(**options).option("header", str(header).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.csv(folder)
 
 
-def telemetry_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def telemetry_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                     max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Landed telemetry files as a stream of the six text columns (no header)."""
     return csv_stream(spark, folder, schemas.TELEMETRY_TEXT, header=False,
-                      max_files_per_trigger=max_files_per_trigger, **TELEMETRY_CSV)
+                      max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger, **TELEMETRY_CSV)
 
 
 def sql_view(df: DataFrame, name: str, query: str | None = None) -> DataFrame:

@@ -170,6 +170,17 @@ def test_stream_profile_equals_batch_and_resumes(spark, scratch):
     assert spark.read.parquet(snaps).select("batch_id").distinct().count() == 3
 
 
+def test_many_small_telemetry_files_take_one_trigger(spark, scratch):
+    landed = posixpath.join(scratch, "landed")
+    os.makedirs(local(landed))
+    for i in range(150):
+        with open(os.path.join(local(landed), f"{i}.csv"), "w") as f:
+            f.write(f"2024-03-01 00:00:{i % 60:02d},m1,{i},{i % 7},{i % 11},{i % 13}\n")
+    row = staged.telemetry_profile_stream(spark, landed, scratch).collect()
+    assert [(r.machineID, r.min_volt, r.max_volt, r.avg_volt) for r in row] == [("m1", 0.0, 149.0, 74.5)]
+    assert len(stream_sinks._completed(spark, posixpath.join(scratch, "snapshots"), "query=*/batch_id=*")) == 1
+
+
 def test_keyed_upsert_keeps_last_write(spark, scratch):
     base = dt.datetime(2024, 3, 5, 10, 0)
     rows = [("m1", base, "topic-machine1", 1.0, None, None, base, 0, 1),
