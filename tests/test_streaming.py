@@ -240,6 +240,16 @@ def test_new_checkpoint_adds_to_a_table(spark, scratch):
     assert stream_sinks.latest_snapshot(spark, posixpath.join(scratch, "store")).count() == 4
 
 
+def test_records_of_one_file_are_parsed_by_several_tasks(spark, scratch):
+    landed, table, ck = (posixpath.join(scratch, x) for x in ("log", "table", "ck"))
+    land(landed, "0.parquet", pa.Table.from_pylist(log_rows(0, 400), LOG_ARROW), 0)
+    stream = spark.readStream.schema(schemas.MESSAGE_LOG).parquet(landed)
+    plan = lambda records: records.select("topic", "partition", "offset", F.spark_partition_id().alias("task"))
+    runner.run_available(ingest.ingest_query(stream, table, ck, plan=plan))
+    rows = stream_sinks.read_batches(spark, table)
+    assert rows.count() == 400 and rows.select("task").distinct().count() > 1
+
+
 def test_merged_batches_hold_every_row_once(spark, scratch, monkeypatch):
     src, table, ck = (posixpath.join(scratch, p) for p in ("log", "readings", "ck"))
     offsets = lambda: sorted(r.offset for r in stream_sinks.read_batches(spark, table).collect())
