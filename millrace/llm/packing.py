@@ -16,7 +16,7 @@ from __future__ import annotations
 import functools
 import posixpath
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,13 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.slices import give_back, slices
-from millrace.llm.topics import Topics
+from millrace.llm.topics import TOPICS, Measure, Topics
 from millrace.session import job_dir
 
 #: Tokens that a shard holds at most, unless a single document has more.
 SHARD_TOKENS = 1_500_000
-#: Documents, about, from which topics are learnt.
-SAMPLED_DOCS = 2_000
 K1, B = 1.2, 0.75
 #: Words whose ids a worker remembers.
 REMEMBERED_WORDS = 600_000
@@ -107,38 +105,63 @@ def _tokenizer(definition: str, remember: int) -> WordTokenizer:
     return WordTokenizer(definition, remember)
 
 
-def _ids(docs: DataFrame, definition: str, end_id: int, remember: int, width: str, place: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
-    """``doc_id``, token ids with the end token as numbers of type ``width``, and the cell
-    that ``place`` gives a document for its ids."""
-    shared = docs.sparkSession.sparkContext.broadcast((definition, place))
+def _ids(docs: DataFrame, definition: str, end_id: int, remember: int, width: str) -> DataFrame:
+    """``doc_id`` and token ids with the end token as numbers of type ``width``."""
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition, place = shared.value
-        words = _tokenizer(definition, remember)
+        words = _tokenizer(shared.value, remember)
         end = np.array([end_id], "<u4").tobytes()
         for part in slices(batches):
-            ids = [np.frombuffer(found + end, "<u4").astype(width) for found in words.encode(part["text"].to_pylist())]
-            cells = pa.array(place(ids) if ids else [], pa.int32())
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array([x.tobytes() for x in ids], pa.binary()), cells], ["doc_id", "ids", "cell"])
+            ids = [np.frombuffer(found + end, "<u4").astype(width).tobytes() for found in words.encode(part["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(encode, TOKENS)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(encode, "doc_id long, ids binary")
 
 
-def _nowhere(ids: list[np.ndarray]) -> np.ndarray:
-    return np.zeros(len(ids), np.int32)
+def _arrays(part: pa.RecordBatch, width: str) -> list[np.ndarray]:
+    return [np.frombuffer(x, width) for x in part["ids"].to_pylist()]
+
+
+def total(tokens: DataFrame, width: str, measure: Measure) -> np.ndarray:
+    """The sum over all documents of the table of whole numbers that ``measure`` finds in some."""
+    shared = tokens.sparkSession.sparkContext.broadcast(measure)
+
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = None
+        for part in slices(batches):
+            new = shared.value(_arrays(part, width))
+            found = new if found is None else found + new
+        if found is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(found)), pa.int32()), pa.array([row.tobytes() for row in found], pa.binary())], ["row", "sums"])
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        sums = sum(np.frombuffer(x, np.int64) for x in rows["sums"])
+        return pd.DataFrame({"row": rows["row"].iloc[:1], "sums": [sums.tobytes()]})
+
+    # As many short rows as the measure has, however many documents there are.
+    rows = tokens.select("ids").mapInArrow(some, "row int, sums binary").groupBy("row").applyInPandas(add, "row int, sums binary").collect()
+    return np.array([np.frombuffer(sums, np.int64) for _, sums in sorted(rows)])
 
 
 def tokenize(docs: DataFrame, definition: str, end_id: int, remember: int, width: str, n_ids: int) -> DataFrame:
-    """The stored table of all documents' ids and cells; cells follow topics learnt from a
-    sample of about ``SAMPLED_DOCS`` documents."""
-    share = min(1.0, SAMPLED_DOCS / max(1, docs.count()))
-    sample = _ids(docs.sample(share, seed=7), definition, end_id, remember, width, _nowhere)
+    """All documents' ids, from a stored table, and their cells, which follow topics learnt
+    from all documents."""
+    spark = docs.sparkSession
+    path = posixpath.join(job_dir(spark, "packing"), "tokens")
+    _ids(docs, definition, end_id, remember, width).write.parquet(path)
+    tokens = spark.read.parquet(path)
     # One number per kind of token, so a row is never larger than the vocabulary.
     kinds = F.udf(lambda ids: np.unique(np.frombuffer(ids, width)).tobytes(), "binary")
-    topics = Topics([np.frombuffer(row[0], width) for row in sample.select(kinds("ids")).collect()], n_ids)
-    path = posixpath.join(job_dir(docs.sparkSession, "packing"), "tokens")
-    _ids(docs, definition, end_id, remember, width, topics.cells).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    first = tokens.select(F.xxhash64("ids").alias("hash"), "ids").orderBy("hash").limit(TOPICS).select(kinds("ids"))
+    topics = spark.sparkContext.broadcast(Topics([np.frombuffer(row[0], width) for row in first.collect()], n_ids, lambda measure: total(tokens, width, measure), tokens.count()))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            cells = pa.array(topics.value.cells(_arrays(part, width)), pa.int32())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], cells], ["doc_id", "ids", "cell"])
+
+    return tokens.mapInArrow(place, TOKENS)
 
 
 def deal(sizes: dict[int, int], most: int) -> list[tuple[int, int, int]]:

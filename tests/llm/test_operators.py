@@ -278,6 +278,17 @@ def test_packing_holds_every_id_once(docs, texts, nothing):
     assert packing.pack(nothing, definition, end_id=1).count() == 0
 
 
+def test_topics_of_a_table_count_every_document(spark):
+    # Random numbers in place of token ids; more documents than one task or batch holds.
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(0, 900, 40).astype("<u2") for _ in range(3000)]
+    table = spark.createDataFrame([(text.tobytes(),) for text in texts], "ids binary").repartition(7)
+    learnt = topics.Topics(texts[:64], 900, lambda measure: packing.total(table, "<u2", measure), 3000)
+    held = np.bincount(np.concatenate([np.unique(text) for text in texts]), minlength=900)
+    assert np.allclose(learnt.weights, np.log(3001 / (held + 1)))
+    assert np.array_equal(learnt.centres, topics.Topics(texts, 900).centres)
+
+
 def test_shards_of_bounded_size_follow_content():
     assert packing.deal({5: 4, 1: 3, 2: 3, 9: 25, 11: 2}, 10) == [(1, 0, 1), (2, 0, 1), (5, 0, 1), (9, 1, 3), (11, 4, 1)]
     rng = np.random.default_rng(1)
