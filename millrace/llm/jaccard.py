@@ -43,7 +43,7 @@ FREQUENT = 32
 #: Entries of each set that are tried against a single member, by pass.
 PICKS = (2, 6, 12)
 #: Shingles that one task looks through for those without a second holder.
-RANGE_SHINGLES = 2_000_000
+RANGE_SHINGLES = 1_000_000
 #: 64-bit words of a set's sketch.  It tells sets of up to some thousand shingles apart.
 SKETCH_WORDS = 16
 #: Ids that are broadcast to pick documents; more are joined by a shuffle.
