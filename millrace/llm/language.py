@@ -12,8 +12,6 @@ repeated rows are scored alike; other columns are ignored.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,8 +22,8 @@ from pyspark.sql.window import Window
 UNKNOWN = "und"
 #: n-grams in a profile and in a document's list.
 PROFILE_SIZE = 400
-#: Labelled documents that a language's profile is learnt from.
-SAMPLE_PER_LANGUAGE = 1000
+#: n-grams of documents that a task holds before it adds them up.
+COUNTED_AT_ONCE = 1_000_000
 
 PREDICTION = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
 
@@ -55,26 +53,33 @@ def ranked(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def learn(labelled: DataFrame) -> dict[str, list[int]]:
-    """Profiles from rows of (doc_id, text, lang).
+    """Profiles from all rows of (text, lang) that have a language.
 
-    Each language is learnt from at most ``SAMPLE_PER_LANGUAGE`` rows, chosen by a hash of
-    ``doc_id``; what comes back to the driver is a few hundred n-grams per language.
+    What comes back to the driver is a few hundred n-grams per language.
     """
-    rows = labelled.select("doc_id", "lang").where("lang is not null and doc_id is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_PER_LANGUAGE)
-    sample = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
-
     def count(batches):
-        total: dict[str, Counter] = {}
+        held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        size = 0
+
+        def sums():
+            for lang, found in held.items():
+                grams, place = np.unique(np.concatenate([grams for grams, _ in found]), return_inverse=True)
+                n = np.bincount(place, np.concatenate([counts for _, counts in found]), len(grams))
+                yield pd.DataFrame({"lang": lang, "gram": grams, "n": n.astype(np.int64)})
+
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                grams, counts = ngrams(text or "")
-                total.setdefault(lang, Counter()).update(dict(zip(grams.tolist(), counts.tolist())))
-        for lang, grams in total.items():
-            yield pd.DataFrame({"lang": lang, "gram": list(grams.keys()), "n": list(grams.values())})
-
-    counted = sample.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+                found = ngrams(text or "")
+                held.setdefault(lang, []).append(found)
+                size += len(found[0])
+                if size > COUNTED_AT_ONCE:
+                    yield from sums()
+                    held.clear()
+                    size = 0
+        yield from sums()
+
+    rows = labelled.select("lang", "text").where("lang is not null")
+    counted = rows.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counted.withColumn("place", F.row_number().over(best)).where(F.col("place") <= PROFILE_SIZE)
     profiles: dict[str, list[int]] = {}

@@ -253,6 +253,19 @@ def test_languages(spark, nothing):
     assert language.learn(nothing.withColumn("lang", F.lit("en"))) == {}
 
 
+def test_profiles_count_every_labelled_document(spark):
+    # Random letters in place of texts.
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(list("abcdefghij "), 30)) for _ in range(1300)]
+    rows = [(i, text, "xx") for i, text in enumerate(texts)] + [(9999, "zz zz", None)]
+    total = {}
+    for text in texts:
+        for gram, n in zip(*(found.tolist() for found in language.ngrams(text))):
+            total[gram] = total.get(gram, 0) + n
+    best = sorted(total, key=lambda gram: (-total[gram], gram))[:language.PROFILE_SIZE]
+    assert language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string")) == {"xx": best}
+
+
 def test_overlapping_sources_meet_their_quotas(spark):
     flow = mixing.route({("a",): 10, ("a", "b"): 10, ("b",): 2}, {"a": 10, "b": 12}, 2)
     assert flow["a", "b"]["b"] == 10 and flow["a",]["a"] == 10 and flow["b",]["b"] == 2
