@@ -35,8 +35,8 @@ from pyspark.sql import types as T
 
 from millrace.llm.components import connected_components
 from millrace.llm.shingles import shingle_sets
-from millrace.llm.slices import slices
-from millrace.session import shared_dir
+from millrace.llm.slices import give_back, slices
+from millrace.session import bound_batches, shared_dir
 
 #: Shingles held by more nodes than this are frequent.
 FREQUENT = 32
@@ -122,6 +122,7 @@ def lonely_shingles(docs: DataFrame, shingles: int) -> DataFrame:
             yield flush()
 
     def lone(rows: pd.DataFrame) -> pd.DataFrame:
+        give_back()
         _, owner = _holders(np.frombuffer(b"".join(rows["keys"]), np.uint64), np.frombuffer(b"".join(rows["data"]), np.int64))
         nodes, lonely = np.unique(owner[owner != 0].view(np.uint64), return_counts=True)
         return parts(nodes, nodes, lonely)
@@ -292,6 +293,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document, which is the smallest
     id in its group; also the keys of its ``row`` and of the group's ``first_row``."""
     shared_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     known = sets(docs).checkpoint()
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     nodes = known.where("node is not null").groupBy("node").agg(F.min(place).alias("first"), F.max("n_shingles").alias("n")).withColumn("id", F.col("first.row"))

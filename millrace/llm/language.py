@@ -12,13 +12,18 @@ repeated rows are scored alike; other columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from millrace.llm.slices import give_back, slices
+from millrace.session import bound_batches
+
 UNKNOWN = "und"
 #: n-grams in a profile and in a document's list.
 PROFILE_SIZE = 400
@@ -57,7 +62,9 @@ def learn(labelled: DataFrame) -> dict[str, list[int]]:
 
     What comes back to the driver is a few hundred n-grams per language.
     """
-    def count(batches):
+    bound_batches(labelled.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
         size = 0
 
@@ -65,10 +72,10 @@ def learn(labelled: DataFrame) -> dict[str, list[int]]:
             for lang, found in held.items():
                 grams, place = np.unique(np.concatenate([grams for grams, _ in found]), return_inverse=True)
                 n = np.bincount(place, np.concatenate([counts for _, counts in found]), len(grams))
-                yield pd.DataFrame({"lang": lang, "gram": grams, "n": n.astype(np.int64)})
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(grams)), pa.array(grams), pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
 
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
+        for part in slices(batches):
+            for lang, text in zip(part["lang"].to_pylist(), part["text"].to_pylist()):
                 found = ngrams(text or "")
                 held.setdefault(lang, []).append(found)
                 size += len(found[0])
@@ -79,7 +86,7 @@ def learn(labelled: DataFrame) -> dict[str, list[int]]:
         yield from sums()
 
     rows = labelled.select("lang", "text").where("lang is not null")
-    counted = rows.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counted = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counted.withColumn("place", F.row_number().over(best)).where(F.col("place") <= PROFILE_SIZE)
     profiles: dict[str, list[int]] = {}
@@ -111,9 +118,13 @@ def predictor(profiles: dict[str, list[int]]):
                 best, least = name, cost
         return best, float(1 - least / (PROFILE_SIZE * len(own)))
 
-    @F.pandas_udf(PREDICTION)
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([guess(text) for text in texts], columns=["lang", "score"])
+    @F.arrow_udf(PREDICTION)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        give_back()
+        for texts in batches:
+            found = [guess(text.as_py()) for text in texts]
+            yield pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())], ["lang", "score"])
+        give_back()
 
     return predict
 

@@ -18,6 +18,9 @@ def give_back() -> None:
     Workers live on after a task, and both Arrow and the C library keep what was freed.
     """
     gc.collect()
+    if not gc.get_freeze_count():
+        # What is left now are mostly modules, which later calls need not look through.
+        gc.freeze()
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)

@@ -15,9 +15,11 @@ from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from millrace import session
 from millrace.llm import chat, extraction, fingerprints, jaccard, language, licenses, mixing, packing, quality, secret_scan, topics
 
 SCHEMA = "doc_id long, text string, size long, component string, n_words string"
@@ -253,6 +255,14 @@ def test_languages(spark, nothing):
     assert language.learn(nothing.withColumn("lang", F.lit("en"))) == {}
 
 
+def test_workers_get_long_texts_a_few_megabytes_at_a_time(spark):
+    language.learn(spark.createDataFrame([("a", "en")], "text string, lang string"))
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"]) for batch in batches)
+    texts = spark.range(0, 200, 1, 1).select(F.repeat(F.lit("a"), 100_000).alias("text"))
+    found = [row[0] for row in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 20_000_000 and max(found) < 2 * session.BATCH_BYTES
+
+
 def test_profiles_count_every_labelled_document(spark):
     # Random letters in place of texts.
     rng = np.random.default_rng(8)
