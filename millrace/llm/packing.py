@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.shingles import LOWER
 from millrace.llm.slices import give_back, slices
 from millrace.llm.topics import TOPICS, Measure, Topics
-from millrace.session import job_dir
+from millrace.session import bound_batches, job_dir
 
 #: Tokens that a shard holds at most, unless a single document has more.
 SHARD_TOKENS = 1_500_000
@@ -40,17 +41,26 @@ TOKENS = "doc_id long, ids binary, cell int"
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+#: What a byte of a text is: white space that ends a token, a letter, another sign, or part
+#: of a word that is only tokenized whole.
+BLANK, LETTER, SIGN, WHOLE = range(4)
+#: Bytes in lower case, also those that follow the first one of a letter from À to Þ.
+SMALL = LOWER.copy()
+SMALL[0x80:0x9F] += 32
+
+
 class WordTokenizer:
     """Token ids of texts, for vocabularies in lower case in which white space and the ends
     of runs of letters always end a token.
 
-    Such a text's ids are its words' ids in a row, so each word is tokenized once and
-    remembered; ids are kept as little-endian 32-bit values.  Most new words are a run of
-    letters and perhaps punctuation.  Their letters are often known from another word; those
-    that are not are tokenized in one go, without the steps that only other words need.
+    Such a text's ids are its pieces' ids in a row: runs of letters in lower case, and the
+    signs between them.  Words with an apostrophe, which opens contractions, with characters
+    beyond ASCII other than the letters from À to ÿ, or with what may open a special token
+    stay whole.  Each distinct piece is
+    tokenized once and remembered; ids are kept as little-endian 32-bit values.
     """
 
-    #: Letters, then punctuation other than the apostrophe, which opens contractions.
+    #: Letters, then punctuation other than the apostrophe.
     PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
     def __init__(self, definition: str, remember: int = REMEMBERED_WORDS):
@@ -63,41 +73,69 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.kinds = np.full(256, WHOLE, np.uint8)
+        self.kinds[33:127] = [LETTER if chr(code).isalpha() else SIGN for code in range(33, 127)]
+        self.kinds[[10, 32]] = BLANK
+        # The letters from À to ÿ: 0xC3 and one of these; × and ÷ are none.
+        self.kinds[[0xC3, *range(0x80, 0xC0)]] = LETTER
+        self.kinds[[0x97, 0xB7]] = WHOLE
+        self.kinds[[ord("'"), *(token.content.encode()[0] for token in self.tokenizer.get_added_tokens_decoder().values())]] = WHOLE
         self.known: dict[str, bytes] = {}
         self.remember = remember
 
     def _learn_runs(self, runs: list[str]) -> None:
         """Remember the ids of runs of small letters."""
-        if len(runs) > RUNS_AT_ONCE:
-            for at in range(0, len(runs), RUNS_AT_ONCE):
-                self._learn_runs(runs[at:at + RUNS_AT_ONCE])
-            return
-        ids = np.array(self.letters.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, "<u4")
-        ends, raw = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist(), ids.tobytes()
-        self.known.update(zip(runs, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+        for at in range(0, len(runs), RUNS_AT_ONCE):
+            some = runs[at:at + RUNS_AT_ONCE]
+            ids = np.array(self.letters.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends, raw = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist(), ids.tobytes()
+            self.known.update(zip(some, map(raw.__getitem__, map(slice, [0, *ends], ends))))
 
     def _learn_others(self, words: list[str]) -> None:
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of distinct pieces.  Letters are often known from another word."""
         known = self.known
+        self._learn_runs([word for word in new if word.isascii() and word.isalpha() and word.islower()])
+        others = [word for word in new if word not in known]
+        split = {word: found.groups() for word in others if (found := self.PLAIN.fullmatch(word.lower()))}
+        self._learn_runs(list({run for run, _ in split.values()}.difference(known)))
+        self._learn_others(list({mark for _, mark in split.values()}.union(word for word in others if word not in split).difference(known)))
+        for word, (run, mark) in split.items():
+            known[word] = known[run] + known[mark]
+
+    def _pieces(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """All pieces in a row, and the number of those before each text and at the end."""
+        raw = np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)
+        kinds = self.kinds[raw]
+        # Stretches of one kind; the first is blank, as is the last.
+        starts = np.concatenate(([0], np.flatnonzero(kinds[1:] != kinds[:-1]) + 1))
+        lengths, kind = np.diff(starts, append=len(raw)), kinds[starts]
+        blank = kind == BLANK
+        word = np.cumsum(blank)
+        whole = np.zeros(word[-1] + 1, bool)
+        whole[word[kind == WHOLE]] = True
+        whole = whole[word]
+        opens = ~blank & (~whole | np.concatenate(([False], blank[:-1])))
+        letters = np.where(np.repeat(whole, lengths), raw, SMALL[raw])[kinds != BLANK]
+        offsets = np.append((starts - np.cumsum(lengths * blank))[opens], len(letters)).astype(np.int64)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+        return pieces, np.searchsorted(starts[opens], np.cumsum([0, *(len(text) + 1 for text in texts)]))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of texts in UTF-8."""
+        pieces, bounds = self._pieces(texts)
+        coded = pieces.dictionary_encode()
+        distinct, known = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), self.known
         if len(known) > self.remember:
             known.clear()
-        new = set().union(*split).difference(known)
-        # Lists of strings only: hundreds of thousands of tuples would keep the garbage collector busy.
-        plain, runs, marks = [], [], []
-        for word in new:
-            if found := self.PLAIN.fullmatch(word.lower()):
-                plain.append(word)
-                runs.append(found[1])
-                marks.append(found[2])
-        self._learn_runs(list(set(runs).difference(known)))
-        self._learn_others(list(new.difference(plain).union(marks).difference(known)))
-        for word, run, mark in zip(plain, runs, marks):
-            known[word] = known[run] + known[mark]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        self._learn([piece for piece in distinct if piece not in known])
+        found = pa.array(list(map(known.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(found.buffers()[1], np.int64)[bounds].tolist()
+        ids = memoryview(found.buffers()[2] or b"")
+        return [bytes(ids[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 @functools.lru_cache(maxsize=1)
@@ -113,7 +151,7 @@ def _ids(docs: DataFrame, definition: str, end_id: int, remember: int, width: st
         words = _tokenizer(shared.value, remember)
         end = np.array([end_id], "<u4").tobytes()
         for part in slices(batches):
-            ids = [np.frombuffer(found + end, "<u4").astype(width).tobytes() for found in words.encode(part["text"].to_pylist())]
+            ids = [np.frombuffer(found + end, "<u4").astype(width).tobytes() for found in words.encode(part["text"].cast(pa.large_binary()).to_pylist())]
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(encode, "doc_id long, ids binary")
@@ -151,10 +189,13 @@ def tokenize(docs: DataFrame, definition: str, end_id: int, remember: int, width
     path = posixpath.join(job_dir(spark, "packing"), "tokens")
     _ids(docs, definition, end_id, remember, width).write.parquet(path)
     tokens = spark.read.parquet(path)
+    # Only hashes are sorted, so no ids are shuffled.
+    hashes = [row[0] for row in tokens.select(F.xxhash64("ids").alias("hash")).orderBy("hash").limit(TOPICS).collect()]
     # One number per kind of token, so a row is never larger than the vocabulary.
     kinds = F.udf(lambda ids: np.unique(np.frombuffer(ids, width)).tobytes(), "binary")
-    first = tokens.select(F.xxhash64("ids").alias("hash"), "ids").orderBy("hash").limit(TOPICS).select(kinds("ids"))
-    topics = spark.sparkContext.broadcast(Topics([np.frombuffer(row[0], width) for row in first.collect()], n_ids, lambda measure: total(tokens, width, measure), tokens.count()))
+    found = tokens.select(F.xxhash64("ids").alias("hash"), "ids").where(F.col("hash").isin(hashes)).dropDuplicates(["hash"]).select("hash", kinds("ids")).collect()
+    held = {row[0]: np.frombuffer(row[1], width) for row in found}
+    topics = spark.sparkContext.broadcast(Topics([held[x] for x in hashes], n_ids, lambda measure: total(tokens, width, measure), tokens.count()))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -233,6 +274,7 @@ def pack(docs: DataFrame, definition: str, end_id: int, window: int = 2048, reme
     ``definition`` is a tokenizer's JSON.  ``ids`` holds little-endian 32-bit values.
     Workers that remember fewer words (``remember``) need less memory and more time.
     """
+    bound_batches(docs.sparkSession)
     n_ids = max(end_id, *_tokenizer(definition, remember).tokenizer.get_vocab().values()) + 1
     width = "<u2" if n_ids <= 1 << 16 else "<u4"
     tokens = tokenize(docs, definition, end_id, remember, width, n_ids)

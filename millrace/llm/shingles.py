@@ -10,8 +10,9 @@ SHINGLE_WORDS = 5
 #: Bytes of text hashed at once.
 CHUNK_BYTES = 1 << 20
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Bytes with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = 0x9E3779B97F4A7C13
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -43,7 +44,7 @@ class _Powers:
 
 
 def _chunk(texts: list[bytes]) -> list[np.ndarray]:
-    raw = _LOWER[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
+    raw = LOWER[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
     if not len(raw):
         return [np.empty(0, np.uint64)] * len(texts)
     blank = _BLANK[raw]

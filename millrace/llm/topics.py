@@ -31,7 +31,8 @@ COMMON = 0.05
 
 def _held(n_ids: int, docs: list[np.ndarray]) -> np.ndarray:
     """How many documents hold each id, in rows of ``WIDTH`` ids."""
-    ids = np.concatenate([np.unique(doc) for doc in docs])
+    ordered = [np.sort(doc, kind="stable") for doc in docs]
+    ids = np.concatenate([part for doc in ordered for part in (doc[:1], doc[1:][doc[1:] != doc[:-1]])])
     return np.bincount(ids, minlength=-(-n_ids // WIDTH) * WIDTH).reshape(-1, WIDTH)
 
 

@@ -301,6 +301,18 @@ def test_packing_holds_every_id_once(docs, texts, nothing):
     assert packing.pack(nothing, definition, end_id=1).count() == 0
 
 
+def test_words_are_tokenized_in_pieces():
+    # Made-up texts with contractions, accents, special tokens and odd white space.
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    words = packing.WordTokenizer(definition)
+    texts = ["", " ", "Don't, DON'T", "a<|endoftext|>b <|ENDOFTEXT|>", "Été, ÉTÉ! 3×4÷5", "x1y22 \t z\r\n\nA\u030a \u0130 \u6f22\u5b57", "'", "(one)two--three"]
+    expected = [found.ids for found in words.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode([text.encode() for text in texts])] == expected
+    words.known.clear()
+    words.encode([b"Tree, tree. (TREE) tree"])
+    assert set(words.known) - {""} == {"tree", ",", ".", "(", ")"}
+
+
 def test_topics_of_a_table_count_every_document(spark):
     # Random numbers in place of token ids; more documents than one task or batch holds.
     rng = np.random.default_rng(4)
